@@ -16,3 +16,12 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run in Python workers (the HTML cleaner,
+# the stream state function) are shipped by value, so executors need not
+# have the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

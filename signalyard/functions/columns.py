@@ -82,4 +82,4 @@ def strict_date(c: ColumnOrName) -> Column:
     """A ``yyyy-MM-dd`` string as a date; NULL for any other shape or an
     impossible calendar date."""
     c = col_of(c)
-    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
