@@ -69,3 +69,33 @@ def summary_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored response parsed into its five fields."""
     return D.parse_summaries(read_table(spark, data_dir, "summary_responses"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) for the jobs above.
+# ---------------------------------------------------------------------------
+
+SECTION_CHUNK_COUNTS_SQL = """
+SELECT accession_number, section, count(*) AS chunks FROM filing_chunks
+GROUP BY accession_number, section
+"""
+
+REASSEMBLE_SECTIONS_SQL = """
+SELECT accession_number, section,
+       string_agg(coalesce(content, ''), chr(10) ORDER BY chunk_ix) AS body, count(*) AS chunks
+FROM filing_chunks GROUP BY accession_number, section
+"""
+
+PENDING_TEXT_SQL = """
+WITH r AS (SELECT *, row_number() OVER (ORDER BY filing_date DESC NULLS LAST,
+                                               accession_number ASC) AS rank
+           FROM filings WHERE primary_doc_url IS NOT NULL AND text_ingested_at IS NULL)
+SELECT rank, cik, accession_number, ticker, form_type, filing_date, primary_doc_url
+FROM r WHERE rank <= 20
+"""
+
+PENDING_SUMMARIES_SQL = """
+SELECT accession_number, ticker, form_type, filing_date FROM filings f
+WHERE text_ingested_at IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM summary_responses s WHERE s.accession_number = f.accession_number)
+"""

@@ -184,3 +184,115 @@ def summarize_filings(spark: SparkSession, data_dir: str, complete: D.Completion
     new = D.complete_prompts(prompts, complete or D.extractive_completion, model, now)
     stored = W.write_table(new, scratch_path(spark, "summary_responses"), ("accession_number",))
     return D.summary_rows(stored, filings)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) for the jobs above.
+# ---------------------------------------------------------------------------
+
+QUOTE_INGEST_UPSERT_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY ticker, date, source
+                ORDER BY ingested_at DESC, query_id DESC NULLS LAST, close_price DESC NULLS LAST,
+                         open_price DESC NULLS LAST, high_price DESC NULLS LAST,
+                         low_price DESC NULLS LAST, volume DESC NULLS LAST) AS rn
+           FROM daily_quotes WHERE ticker IS NOT NULL AND date IS NOT NULL AND source IS NOT NULL)
+SELECT ticker, date, source, open_price, high_price, low_price, close_price, volume, query_id,
+       ingested_at
+FROM r WHERE rn = 1
+"""
+
+MACRO_CONFORM_SQL = """
+WITH r AS (SELECT variable, geo_id, date, value, source, ingested_at,
+                  row_number() OVER (PARTITION BY variable, geo_id, date
+                                     ORDER BY ingested_at DESC, value DESC NULLS LAST,
+                                              source DESC NULLS LAST) AS rn
+           FROM macro_points
+           WHERE effective_end IS NULL AND geo_id = 'country/USA'
+             AND variable IN ('FED_FUNDS_RATE', 'CPI_ALL_ITEMS', '10Y_TREASURY', 'UNEMPLOYMENT_RATE'))
+SELECT variable, geo_id, date, value, source, ingested_at FROM r WHERE rn = 1
+"""
+
+RUN_LOG_FOLD_SQL = """
+WITH e AS (SELECT *,
+             row_number() OVER (PARTITION BY run_id, task_id ORDER BY event_at, event_id) AS f,
+             row_number() OVER (PARTITION BY run_id, task_id ORDER BY event_at DESC, event_id DESC) AS l
+           FROM run_events),
+first AS (SELECT run_id, task_id, dag_id, event_at AS started_at FROM e WHERE f = 1),
+last AS (SELECT run_id, task_id, status, row_count, left(error_msg, 500) AS error_msg,
+                CASE WHEN status <> 'running' THEN event_at END AS completed_at FROM e WHERE l = 1)
+SELECT first.run_id, first.task_id, dag_id, status, row_count, error_msg, started_at, completed_at
+FROM first JOIN last ON first.run_id = last.run_id AND first.task_id = last.task_id
+"""
+
+MARK_TEXT_INGESTED_SQL = """
+SELECT f.cik, f.accession_number,
+       CASE WHEN f.text_ingested_at IS NULL
+             AND EXISTS (SELECT 1 FROM filing_chunks c WHERE c.accession_number = f.accession_number)
+            THEN TIMESTAMP '2026-11-21 00:00:00' ELSE f.text_ingested_at END AS text_ingested_at
+FROM filings f
+"""
+
+UPSERT_FILINGS_SQL = """
+SELECT cik, accession_number,
+       CASE WHEN filing_date >= DATE '2026-01-01' THEN upper(company_name) ELSE company_name END
+         AS company_name,
+       query_id, text_ingested_at
+FROM filings
+"""
+
+UPSERT_SECTORS_SQL = """
+SELECT ticker, max(sector) AS sector FROM ticker_master GROUP BY ticker
+"""
+
+ISSUER_LOOKUP_SQL = """
+SELECT DISTINCT upper(f.ticker) AS ticker, t.cik
+FROM filings f JOIN ticker_master t ON upper(f.ticker) = t.ticker
+WHERE t.cik IS NOT NULL
+"""
+
+SOURCE_FALLBACK_SQL = f"""
+WITH q AS (SELECT *, CASE source WHEN 'yfinance' THEN 1 WHEN 'alpha_vantage' THEN 2 END AS priority
+           FROM ({QUOTE_INGEST_UPSERT_SQL})),
+q2 AS (SELECT * FROM q WHERE priority IS NOT NULL),
+best AS (SELECT date, min(priority) AS p FROM q2 WHERE close_price IS NOT NULL GROUP BY date)
+SELECT ticker, q2.date, source, priority, close_price, volume
+FROM q2 JOIN best ON q2.date = best.date AND q2.priority = best.p
+"""
+
+QUOTES_FOR_DATE_SQL = f"""
+WITH q AS (SELECT ticker, date, close_price, volume FROM ({QUOTE_INGEST_UPSERT_SQL})
+           WHERE source = 'yfinance'),
+t AS (SELECT ticker, d::DATE AS target
+      FROM (SELECT DISTINCT ticker FROM daily_quotes),
+           generate_series(DATE '2025-11-24', DATE '2026-11-20', INTERVAL 1 DAY) g(d)
+      WHERE dayofweek(d) BETWEEN 1 AND 5),
+c AS (SELECT t.ticker, t.target, q.date AS quote_date, q.close_price, q.volume,
+             row_number() OVER (PARTITION BY t.ticker, t.target
+                                ORDER BY (q.date = t.target) DESC, q.date DESC) AS rn
+      FROM t JOIN q ON q.ticker = t.ticker
+                   AND q.date >= t.target - INTERVAL 1 DAY AND q.date < t.target + INTERVAL 3 DAY)
+SELECT ticker, target AS date, quote_date, close_price, volume FROM c WHERE rn = 1
+"""
+
+FRED_OBSERVATION_INGEST_SQL = """
+WITH p AS (SELECT payload_id, series_id, requested_at, body FROM obs_payloads
+           WHERE http_status = 200 AND json_valid(body)
+             AND json_type(body, '$.observations') = 'ARRAY'),
+o AS (SELECT p.*, u.ord AS pos, u.o FROM p,
+             unnest(json_extract(body, '$.observations[*]')) WITH ORDINALITY AS u(o, ord)),
+v AS (SELECT series_id, requested_at, payload_id, pos,
+             json_extract_string(o, '$.date') AS ds, json_extract_string(o, '$.value') AS vs FROM o),
+k AS (SELECT coalesce(CASE series_id WHEN 'GDPC1' THEN 'GDP_REAL' WHEN 'HOUST' THEN 'HOUSING_STARTS'
+                        WHEN 'UMCSENT' THEN 'CONSUMER_SENTIMENT'
+                        WHEN 'T10YIE' THEN 'INFLATION_EXPECTATIONS_10Y'
+                        WHEN 'DGS10' THEN 'TREASURY_10Y' END, series_id) AS variable,
+             series_id, 'country/USA' AS geo_id, try_strptime(ds, '%Y-%m-%d')::DATE AS date,
+             vs::DOUBLE AS value, 'fred' AS source, requested_at, payload_id, pos
+      FROM v
+      WHERE regexp_full_match(ds, '\\d{4}-\\d{2}-\\d{2}')
+        AND regexp_full_match(vs, '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)')),
+r AS (SELECT *, row_number() OVER (PARTITION BY variable, geo_id, date
+                                   ORDER BY requested_at DESC, payload_id DESC, pos DESC) AS rn
+      FROM k WHERE date IS NOT NULL)
+SELECT variable, series_id, geo_id, date, value, source FROM r WHERE rn = 1
+"""

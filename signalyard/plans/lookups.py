@@ -14,6 +14,9 @@ from signalyard.operators import upsert as W
 from signalyard.operators.staging import ohlcv_pivot
 from signalyard.plans.common import AS_OF
 from signalyard.plans.feed import SignalBuild
+from signalyard.plans.ingest import RUN_LOG_FOLD_SQL
+from signalyard.plans.macro import YIELD_CURVE_SQL
+from signalyard.plans.prices import ANOMALY_SCORES_SQL, OHLCV_PANEL_SQL, ROLLING_VOLATILITY_SQL
 from signalyard.sources.tables import read_table
 
 
@@ -180,3 +183,119 @@ def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
         "filings": (read_table(spark, data_dir, "filings"), "filing_date"),
         "vendor_close": (panel.where(F.col("close_price").isNotNull()), "date"),
     })
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) for the jobs above.
+# ---------------------------------------------------------------------------
+
+def _half_up(expr: str, places: int) -> str:
+    """Half-away-from-zero rounding on the number's shortest decimal text."""
+    return f"round(({expr})::VARCHAR::DECIMAL(38, 18), {places})::DOUBLE"
+
+
+PRICE_HISTORY_SQL = f"""
+WITH p AS (SELECT ticker, date, close_price,
+                  row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn
+           FROM ({OHLCV_PANEL_SQL}) WHERE close_price IS NOT NULL)
+SELECT ticker, date, close_price FROM p WHERE rn <= 30
+"""
+
+LATEST_PRICE_CHANGE_SQL = f"""
+WITH p AS (SELECT ticker, date, close_price,
+                  lead(close_price) OVER (PARTITION BY ticker ORDER BY date DESC) AS prev_close,
+                  row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn
+           FROM ({OHLCV_PANEL_SQL}) WHERE close_price IS NOT NULL)
+SELECT ticker, date, close_price, prev_close,
+       (close_price - prev_close) / nullif(prev_close, 0) * 100 AS change_pct
+FROM p WHERE rn = 1 AND prev_close IS NOT NULL
+"""
+
+TOP_MOVERS_SQL = f"""
+WITH c AS (SELECT * FROM ({LATEST_PRICE_CHANGE_SQL}) WHERE change_pct IS NOT NULL),
+b AS (SELECT 'best' AS list, row_number() OVER (ORDER BY change_pct DESC, ticker) AS rank,
+             ticker, change_pct FROM c),
+w AS (SELECT 'worst' AS list, row_number() OVER (ORDER BY change_pct ASC, ticker) AS rank,
+             ticker, change_pct FROM c)
+SELECT * FROM b WHERE rank <= 3 UNION ALL SELECT * FROM w WHERE rank <= 3
+"""
+
+TOP_VOLATILITY_SQL = f"""
+WITH v AS (SELECT ticker, date, volatility_20d,
+                  row_number() OVER (ORDER BY date DESC, volatility_20d DESC, ticker) AS rank
+           FROM ({ROLLING_VOLATILITY_SQL}) WHERE volatility_20d IS NOT NULL)
+SELECT rank, ticker, date, volatility_20d FROM v WHERE rank <= 5
+"""
+
+LATEST_CROSS_SECTION_SQL = f"""
+WITH s AS ({ANOMALY_SCORES_SQL})
+SELECT ticker, date, {_half_up('daily_return * 100', 4)} AS return_pct,
+       {_half_up('z_score', 4)} AS z_score
+FROM s WHERE date = (SELECT max(date) FROM s)
+"""
+
+ANOMALY_HISTORY_SQL = f"""
+WITH s AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn
+           FROM ({ANOMALY_SCORES_SQL}))
+SELECT ticker, date, daily_return * 100 AS return_pct, volatility_20d * 100 AS volatility_pct,
+       z_score, is_anomaly
+FROM s WHERE rn <= 30
+"""
+
+ANOMALY_ACTIVITY_SQL = f"""
+WITH s AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn
+           FROM ({ANOMALY_SCORES_SQL})),
+c AS (SELECT ticker, count(*) FILTER (WHERE is_anomaly) AS anomalies FROM s WHERE rn <= 30
+      GROUP BY ticker)
+SELECT ticker, anomalies,
+       CASE WHEN anomalies > 3 THEN 'high activity' WHEN anomalies > 0 THEN 'some'
+            ELSE 'quiet' END AS activity
+FROM c
+"""
+
+PERIOD_RETURN_SQL = f"""
+WITH h AS ({PRICE_HISTORY_SQL}),
+a AS (SELECT ticker, min(date) AS first_date, max(date) AS last_date,
+             arg_min(close_price, date) AS first, arg_max(close_price, date) AS last
+      FROM h GROUP BY ticker)
+SELECT ticker, first_date, last_date, (last - first) / nullif(first, 0) * 100 AS period_return_pct
+FROM a
+"""
+
+LATEST_CLOSE_SQL = f"""
+WITH p AS (SELECT ticker, date, close_price,
+                  row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn
+           FROM ({OHLCV_PANEL_SQL}) WHERE close_price IS NOT NULL)
+SELECT t.ticker, p.date AS close_date, coalesce(p.close_price, 100.0) AS latest_close
+FROM (SELECT DISTINCT ticker FROM ticker_master) t LEFT JOIN p ON p.ticker = t.ticker AND p.rn = 1
+"""
+
+INVERSION_SUMMARY_SQL = f"""
+WITH c AS (SELECT * FROM ({YIELD_CURVE_SQL}) ORDER BY date DESC LIMIT 40)
+SELECT count(*) FILTER (WHERE is_inverted) AS inverted_periods, count(*) AS periods FROM c
+"""
+
+RECENT_RUNS_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (ORDER BY started_at DESC, run_id, task_id) AS rank
+           FROM ({RUN_LOG_FOLD_SQL}))
+SELECT rank, run_id, task_id, status, started_at,
+       CAST(epoch(date_trunc('second', completed_at)) - epoch(date_trunc('second', started_at))
+            AS BIGINT) AS duration_s
+FROM r WHERE rank <= 30
+"""
+
+RUN_STATUS_SUMMARY_SQL = f"""
+WITH r AS ({RUN_LOG_FOLD_SQL})
+SELECT status, count(*) AS runs FROM r GROUP BY status
+UNION ALL SELECT 'total', count(*) FROM r
+UNION ALL SELECT 'completed', count(*) FILTER (WHERE status = 'success') FROM r
+UNION ALL SELECT 'failed', count(*) FILTER (WHERE status = 'failed') FROM r
+"""
+
+TABLE_FRESHNESS_SQL = f"""
+SELECT 'daily_quotes' AS table_name, max(date) AS latest_date, count(*) AS row_count FROM daily_quotes
+UNION ALL SELECT 'vendor_prices', max(date), count(*) FROM vendor_prices
+UNION ALL SELECT 'macro_points', max(date), count(*) FROM macro_points
+UNION ALL SELECT 'filings', max(filing_date), count(*) FROM filings
+UNION ALL SELECT 'vendor_close', max(date), count(*) FROM ({OHLCV_PANEL_SQL}) WHERE close_price IS NOT NULL
+"""

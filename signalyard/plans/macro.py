@@ -98,3 +98,117 @@ def latest_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_series(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     return stage_macro_series(spark, data_dir, as_of).where(F.col("value").isNotNull())
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) stating what the jobs
+# above return for the default run date; the test suite compares with it.
+# ---------------------------------------------------------------------------
+
+STAGE_MACRO_SERIES_SQL = """
+WITH cur AS (SELECT * FROM macro_points WHERE effective_end IS NULL),
+s AS (
+  SELECT 'fed_funds' AS series, date, value, ingested_at FROM cur
+   WHERE variable = 'EFFR_PCT' AND geo_id = 'country/USA'
+  UNION ALL
+  SELECT 'cpi', date, value, ingested_at FROM cur
+   WHERE variable = 'CPI:_All_items,_Seasonally_adjusted,_Monthly' AND geo_id = 'country/USA'
+  UNION ALL
+  SELECT 'treasury_10y', date, value / 100, ingested_at FROM cur
+   WHERE variable = 'TREASURY_10Y' AND value IS NOT NULL
+     AND date BETWEEN DATE '2016-11-20' AND DATE '2026-11-20'
+  UNION ALL
+  SELECT 'gdp', date, value, ingested_at FROM cur
+   WHERE variable = 'GDP_REAL' AND value IS NOT NULL
+     AND date BETWEEN DATE '2016-11-20' AND DATE '2026-11-20'
+  UNION ALL
+  SELECT 'housing', date, value, ingested_at FROM cur
+   WHERE variable = 'HOUSING_STARTS' AND value IS NOT NULL
+     AND date BETWEEN DATE '2021-11-20' AND DATE '2026-11-20'
+  UNION ALL
+  SELECT 'sentiment', date, value, ingested_at FROM cur
+   WHERE variable = 'CONSUMER_SENTIMENT' AND value IS NOT NULL
+     AND date BETWEEN DATE '2021-11-20' AND DATE '2026-11-20'
+  UNION ALL
+  SELECT 'breakeven', date, value / 100, ingested_at FROM cur
+   WHERE variable = 'INFLATION_EXPECTATIONS_10Y' AND value IS NOT NULL
+     AND date BETWEEN DATE '2021-11-20' AND DATE '2026-11-20'),
+r AS (SELECT *, row_number() OVER (PARTITION BY series, date
+                                   ORDER BY ingested_at DESC, value DESC NULLS LAST) AS rn FROM s)
+SELECT series, date, value FROM r WHERE rn = 1
+"""
+
+FED_RATE_CHANGES_SQL = f"""
+WITH s AS (SELECT date, value AS rate FROM ({STAGE_MACRO_SERIES_SQL})
+           WHERE series = 'fed_funds' AND value IS NOT NULL)
+SELECT date, rate, lag(rate) OVER (ORDER BY date) AS prev_rate,
+       rate - lag(rate) OVER (ORDER BY date) AS rate_change
+FROM s
+"""
+
+CPI_CHANGES_SQL = f"""
+WITH s AS (SELECT date, value AS cpi_index FROM ({STAGE_MACRO_SERIES_SQL})
+           WHERE series = 'cpi' AND value IS NOT NULL),
+l AS (SELECT *, lag(cpi_index) OVER (ORDER BY date) AS prev_cpi FROM s)
+SELECT date, cpi_index, prev_cpi, (cpi_index - prev_cpi) / nullif(prev_cpi, 0) AS cpi_mom_change
+FROM l
+"""
+
+YIELD_CURVE_SQL = f"""
+WITH s AS ({STAGE_MACRO_SERIES_SQL}),
+t AS (SELECT date, value AS treasury_10y FROM s WHERE series = 'treasury_10y'),
+f AS (SELECT date, value AS fed_funds_rate FROM s WHERE series = 'fed_funds')
+SELECT t.date, treasury_10y, fed_funds_rate, treasury_10y - fed_funds_rate AS curve_spread,
+       coalesce(treasury_10y - fed_funds_rate < 0, false) AS is_inverted
+FROM t JOIN f ON t.date = f.date
+"""
+
+YIELD_CURVE_FLIPS_SQL = f"""
+WITH c AS ({YIELD_CURVE_SQL}),
+l AS (SELECT date, curve_spread, is_inverted,
+             lag(is_inverted) OVER (ORDER BY date) AS prev_inverted FROM c)
+SELECT date, curve_spread, is_inverted, prev_inverted,
+       CASE WHEN is_inverted THEN 'INVERSION_START' ELSE 'INVERSION_END' END AS flip_event
+FROM l WHERE prev_inverted IS NOT NULL AND prev_inverted <> is_inverted
+"""
+
+CURRENT_VERSION_SERIES_SQL = """
+WITH r AS (SELECT geo_id, date, value,
+                  row_number() OVER (PARTITION BY geo_id, date
+                                     ORDER BY ingested_at DESC, value DESC NULLS LAST) AS rn
+           FROM macro_points
+           WHERE variable = 'Z1_FL073161113.Q' AND effective_end IS NULL
+             AND date BETWEEN DATE '2016-11-20' AND DATE '2026-11-20')
+SELECT geo_id, date, value FROM r WHERE rn = 1
+"""
+
+UNEMPLOYMENT_SERIES_SQL = """
+WITH r AS (SELECT geo_id, variable, date, value, series_title,
+                  row_number() OVER (PARTITION BY geo_id, variable, date
+                                     ORDER BY ingested_at DESC, value DESC NULLS LAST) AS rn
+           FROM macro_points
+           WHERE effective_end IS NULL
+             AND lower(series_title) LIKE '%unemployment rate%'
+             AND lower(series_title) NOT LIKE '%not seasonally%')
+SELECT geo_id, variable, date, value, series_title FROM r WHERE rn = 1
+"""
+
+CATALOG_SEARCH_SQL = """
+SELECT DISTINCT variable, series_title FROM macro_points
+WHERE lower(series_title) LIKE '%unemployment%'
+"""
+
+REGIONAL_UNEMPLOYMENT_CHANGES_SQL = f"""
+WITH u AS (SELECT * FROM ({UNEMPLOYMENT_SERIES_SQL}) WHERE value IS NOT NULL),
+l AS (SELECT geo_id, variable, date, value,
+             lag(value) OVER (PARTITION BY geo_id, variable ORDER BY date) AS prev_value FROM u)
+SELECT geo_id, variable, date, value, prev_value, value - prev_value AS change FROM l
+"""
+
+LATEST_LEVELS_SQL = """
+WITH r AS (SELECT variable, date, value,
+                  row_number() OVER (PARTITION BY variable
+                                     ORDER BY date DESC, ingested_at DESC, value DESC NULLS LAST) AS rn
+           FROM macro_points WHERE effective_end IS NULL AND geo_id = 'country/USA')
+SELECT variable, date, value FROM r WHERE rn = 1 AND value IS NOT NULL
+"""
