@@ -34,11 +34,13 @@ def substring_matches(texts: DataFrame, text_col: str, keys: DataFrame,
     length, not with texts x keys as a nested-loop ``contains`` would.
     """
     t = F.col(text_col)
-    grams = F.flatten(F.array(*[
-        F.when(F.length(t) >= n, F.transform(
-            F.sequence(F.lit(1), F.length(t) - n + 1), lambda i, n=n: F.substring(t, i, n)))
-         .otherwise(F.array().cast("array<string>"))
-        for n in sorted(set(lengths)) if n > 0]))
+
+    def grams_of(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.length(t) - n + 1)
+        return F.when(F.length(t) >= n, F.transform(starts, lambda i: F.substring(t, i, n))) \
+                .otherwise(F.array().cast("array<string>"))
+
+    grams = F.flatten(F.array(*[grams_of(n) for n in sorted(set(lengths)) if n > 0]))
     exploded = texts.withColumn("__gram", F.explode(F.array_distinct(grams)))
     return exploded.join(keys.withColumnRenamed(key_col, "__gram"), "__gram", "inner").drop("__gram")
 
