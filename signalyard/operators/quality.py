@@ -45,38 +45,44 @@ def check_unique(relations: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> Da
     return _union(parts)
 
 
-def accepted_values_violations(df: DataFrame, column: str, values: Sequence[str],
-                               allow_null: bool = False) -> Column:
-    """Count of rows whose ``column`` is outside ``values`` (as an aggregate)."""
-    c = F.col(column)
-    bad = ~c.isin(list(values))
-    bad = (c.isNotNull() & bad) if allow_null else (c.isNull() | bad)
-    return F.count_if(bad)
+def _per_relation(checks: Sequence[tuple], counter) -> DataFrame:
+    """One aggregation pass per distinct relation, whatever the number of
+    checks on it; the counts come back as (check_name, violations) rows."""
+    groups: dict[int, tuple[DataFrame, list]] = {}
+    for name, df, *spec in checks:
+        groups.setdefault(id(df), (df, []))[1].append((name, counter(*spec)))
+    parts = []
+    for df, named in groups.values():
+        counts = df.agg(*[expr.alias(f"__c{i}") for i, (_, expr) in enumerate(named)])
+        rows = F.array(*[F.struct(F.lit(name).alias("check_name"),
+                                  F.col(f"__c{i}").alias("violations"))
+                         for i, (name, _) in enumerate(named)])
+        parts.append(counts.select(F.inline(rows)))
+    return _union(parts)
 
 
 def check_accepted_values(checks: Sequence[tuple[str, DataFrame, str, Sequence[str], bool]]) -> DataFrame:
     """``[(check_name, frame, column, values, allow_null)]`` -> check_name,
-    violations."""
-    return _union([
-        df.agg(F.lit(name).alias("check_name"),
-               accepted_values_violations(df, col, values, allow_null).alias("violations"))
-        for name, df, col, values, allow_null in checks])
+    violations; checks on the same frame share one pass."""
+    def counter(col, values, allow_null):
+        c = F.col(col)
+        bad = ~c.isin(list(values))
+        return F.count_if((c.isNotNull() & bad) if allow_null else (c.isNull() | bad))
+    return _per_relation(checks, counter)
 
 
 def check_range(checks: Sequence[tuple[str, DataFrame, str, float | None, float | None]]) -> DataFrame:
     """``[(check_name, frame, column, lo, hi)]``: rows outside [lo, hi];
-    NULL values never count."""
-    parts = []
-    for name, df, col, lo, hi in checks:
+    NULL values never count. Checks on the same frame share one pass."""
+    def counter(col, lo, hi):
         c = F.col(col)
         bad = F.lit(False)
         if lo is not None:
             bad = bad | (c < lo)
         if hi is not None:
             bad = bad | (c > hi)
-        parts.append(df.agg(F.lit(name).alias("check_name"),
-                            F.count_if(c.isNotNull() & bad).alias("violations")))
-    return _union(parts)
+        return F.count_if(c.isNotNull() & bad)
+    return _per_relation(checks, counter)
 
 
 def check_freshness(relations: Mapping[str, tuple[DataFrame, float, float]],

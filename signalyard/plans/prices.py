@@ -56,6 +56,14 @@ def sector_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
                              read_table(spark, data_dir, "ticker_master"))
 
 
+def price_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RSI, moving averages and crosses, drawdown and the 20-row return of
+    every ticker and date from one window pass."""
+    return P.price_indicators(panel(spark, data_dir)).select(
+        "ticker", "date", "close_price", "rsi_14", "rsi_state", "sma_50", "sma_200",
+        "crossover_event", "high_52w", "drawdown_pct", "drawdown_state", "ret_n")
+
+
 def volume_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest volume per ticker and its 20-row mean."""
     return P.volume_baseline(panel(spark, data_dir))

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.operators import feed as G
 from signalyard.operators import quality as Q
+from signalyard.operators import upsert as W
 from signalyard.plans.common import NOW
 from signalyard.plans.feed import SignalBuild
+from signalyard.session import scratch_path
 
 
 def not_null_report(b: SignalBuild) -> DataFrame:
@@ -81,5 +83,12 @@ def gate(b: SignalBuild) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One report across all checks; any failure closes the alert gate."""
-    return gate(SignalBuild(spark, data_dir))
+    """One report across all checks; any failure closes the alert gate.
+
+    The indicator mart and the feed are written once and the checks read
+    them back, instead of each check recomputing the windows."""
+    b = SignalBuild(spark, data_dir)
+    run = scratch_path(spark, "quality")
+    b.indicators = W.write_table(b.indicators, f"{run}/price_indicators", ("ticker", "date"))
+    b.feed = W.write_table(b.feed, f"{run}/signal_feed", ("date",))
+    return gate(b)

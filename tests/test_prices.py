@@ -99,3 +99,15 @@ def test_results_ignore_partitioning(spark):
     b = P.price_indicators(base.repartition(7).sortWithinPartitions("close_price")) \
         .orderBy("ticker", "date").collect()
     assert a == b
+
+
+def test_one_pass_indicators_equal_the_separate_jobs(spark, sf001):
+    from signalyard.plans import prices as plans
+    one = plans.price_indicators(spark, sf001)
+    sep = (plans.rsi_14(spark, sf001)
+           .join(plans.ma_crossover(spark, sf001).drop("close_price"), ["ticker", "date"])
+           .join(plans.drawdown(spark, sf001).drop("close_price"), ["ticker", "date"]))
+    cols = ["ticker", "date", "close_price", "rsi_14", "rsi_state", "sma_50", "sma_200",
+            "crossover_event", "high_52w", "drawdown_pct", "drawdown_state"]
+    assert one.select(*cols).exceptAll(sep.select(*cols)).count() == 0
+    assert one.count() == sep.count()
