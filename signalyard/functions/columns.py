@@ -83,3 +83,14 @@ def strict_date(c: ColumnOrName) -> Column:
     impossible calendar date."""
     c = col_of(c)
     return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+
+
+def parsed_once(df: DataFrame, parsed: Column, name: str, *keep: str) -> DataFrame:
+    """``keep`` columns plus ``parsed`` (for example a JSON parse) as column
+    ``name``, evaluated once per row.
+
+    The value comes out of a generator of exactly one row, so filters on its
+    fields stay above it. Behind a plain projection the optimizer would push
+    such filters below the projection and inline one copy of the parse per
+    field reference, outside generated code."""
+    return df.select(*keep, F.inline(F.array(F.struct(parsed.alias(name)))))

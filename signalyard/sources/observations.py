@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from signalyard.functions.columns import latest_per_key, plain_decimal, strict_date
+from signalyard.functions.columns import latest_per_key, parsed_once, plain_decimal, strict_date
 
 OBSERVATION_BODY = StructType([StructField("observations", ArrayType(StructType([
     StructField("date", StringType()), StructField("value", StringType())])))])
@@ -27,9 +27,8 @@ def with_parsed_body(payloads: DataFrame) -> DataFrame:
     """Adds ``__obs`` (the observations array, NULL when the body is not a
     JSON object with one) and ``usable`` (status 200 and an array)."""
     parsed = F.from_json(F.col("body"), OBSERVATION_BODY, {"mode": "PERMISSIVE"})
-    return (payloads.withColumn("__obs", parsed["observations"])
-                    .withColumn("usable", (F.col("http_status") == 200)
-                                & F.col("__obs").isNotNull()))
+    return (parsed_once(payloads, parsed["observations"], "__obs", *payloads.columns)
+            .withColumn("usable", (F.col("http_status") == 200) & F.col("__obs").isNotNull()))
 
 
 def observations_parse(payloads: DataFrame,
