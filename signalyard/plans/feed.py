@@ -17,6 +17,8 @@ from signalyard.operators import feed as G
 from signalyard.operators import macro as M
 from signalyard.operators import prices as P
 from signalyard.operators import staging as S
+from signalyard.plans import macro as macro_jobs
+from signalyard.plans import prices as price_jobs
 from signalyard.plans.common import AS_OF
 from signalyard.sources.tables import read_table
 
@@ -189,3 +191,69 @@ def signal_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = SignalBuild(spark, data_dir).feed
     feed.createOrReplaceTempView("signal_feed")
     return feed
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) for the feed rows of
+# the price and macro signal types. Summary wording is free text and is not
+# stated, so these give the other five feed columns.
+# ---------------------------------------------------------------------------
+
+def _round_sql(expr: str, places: int) -> str:
+    return f"round({expr}, {places})"
+
+
+PRICE_SIGNAL_ROWS_SQL = f"""
+SELECT date, 'STOCK_ANOMALY' AS signal_type, ticker AS entity,
+       {_round_sql('daily_return * 100', 2)} AS magnitude,
+       {_round_sql('abs(z_score)', 2)} AS salience_score
+FROM ({price_jobs.ANOMALY_SCORES_SQL}) WHERE is_anomaly
+UNION ALL
+SELECT date, 'RSI_EXTREME', ticker, {_round_sql('rsi_14', 2)}, {_round_sql('abs(rsi_14 - 50)', 2)}
+FROM ({price_jobs.RSI_14_SQL}) WHERE rsi_state IN ('OVERBOUGHT', 'OVERSOLD')
+UNION ALL
+SELECT date, 'MA_CROSSOVER', ticker, {_round_sql('sma_50 - sma_200', 2)},
+       CASE WHEN crossover_event = 'DEATH_CROSS' THEN 3.5 ELSE 3.0 END
+FROM ({price_jobs.MA_CROSSOVER_SQL}) WHERE crossover_event IS NOT NULL
+UNION ALL
+SELECT date, 'DRAWDOWN', ticker, {_round_sql('drawdown_pct * 100', 2)},
+       {_round_sql('abs(drawdown_pct) * 10', 2)}
+FROM ({price_jobs.DRAWDOWN_SQL}) WHERE drawdown_state IS NOT NULL
+"""
+
+MACRO_SIGNAL_ROWS_SQL = f"""
+SELECT date, 'FED_RATE_CHANGE' AS signal_type, 'FED_FUNDS' AS entity,
+       {_round_sql('rate_change * 10000', 1)} AS magnitude,
+       abs(rate_change) * 10000 AS salience_score
+FROM ({macro_jobs.FED_RATE_CHANGES_SQL}) WHERE abs(rate_change) > 0.0001
+UNION ALL
+SELECT date, 'CPI_CHANGE', 'CPI_ALL_ITEMS', {_round_sql('cpi_mom_change * 100', 3)},
+       abs(cpi_mom_change) * 1000
+FROM ({macro_jobs.CPI_CHANGES_SQL}) WHERE abs(cpi_mom_change) > 0.003
+UNION ALL
+SELECT date, 'SECTOR_ROTATION', sector, {_round_sql('avg_20d_return * 100', 2)},
+       abs({_round_sql('avg_20d_return * 100', 2)})
+FROM (SELECT *, max(sector_rank) OVER (PARTITION BY date) AS worst
+      FROM ({price_jobs.SECTOR_ROTATION_SQL}))
+WHERE sector_rank = 1 OR sector_rank = worst
+UNION ALL
+SELECT date, 'YIELD_CURVE', 'TREASURY_SPREAD', {_round_sql('curve_spread * 100', 2)},
+       CASE WHEN flip_event = 'INVERSION_START' THEN 4.0 ELSE 3.0 END
+FROM ({macro_jobs.YIELD_CURVE_FLIPS_SQL})
+UNION ALL
+SELECT date, 'GDP_CONTRACTION', 'GDP_REAL', qoq_growth_pct, {_round_sql('abs(qoq_growth_pct)', 2)}
+FROM ({macro_jobs.GDP_CHANGES_SQL}) WHERE is_contraction
+UNION ALL
+SELECT date, 'SENTIMENT_SHIFT', 'UMICH_SENTIMENT', mom_change, {_round_sql('abs(mom_change)', 1)}
+FROM ({macro_jobs.SENTIMENT_CHANGES_SQL}) WHERE sentiment_event IS NOT NULL
+"""
+
+SIGNAL_HEATMAP_SQL = f"""
+SELECT entity,
+       count(*) FILTER (WHERE signal_type = 'STOCK_ANOMALY') AS stock_anomaly,
+       count(*) FILTER (WHERE signal_type = 'RSI_EXTREME') AS rsi_extreme,
+       count(*) FILTER (WHERE signal_type = 'MA_CROSSOVER') AS ma_crossover,
+       count(*) FILTER (WHERE signal_type = 'DRAWDOWN') AS drawdown
+FROM ({PRICE_SIGNAL_ROWS_SQL})
+GROUP BY entity
+"""

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalyard.operators import lookups as T
 from signalyard.operators import macro as M
 from signalyard.operators import staging as S
 from signalyard.plans.common import AS_OF
@@ -92,8 +93,7 @@ def regional_unemployment_changes(spark: SparkSession, data_dir: str) -> DataFra
 
 def latest_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest national observation per variable; absent when it is NULL."""
-    from signalyard.operators.lookups import latest_levels as op
-    return op(_points(spark, data_dir))
+    return T.latest_levels(_points(spark, data_dir))
 
 
 def staged_series(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -212,3 +212,23 @@ WITH r AS (SELECT variable, date, value,
            FROM macro_points WHERE effective_end IS NULL AND geo_id = 'country/USA')
 SELECT variable, date, value FROM r WHERE rn = 1 AND value IS NOT NULL
 """
+
+GDP_CHANGES_SQL = f"""
+WITH s AS (SELECT date, value AS gdp FROM ({STAGE_MACRO_SERIES_SQL}) WHERE series = 'gdp'),
+l AS (SELECT *, lag(gdp) OVER (ORDER BY date) AS prev_gdp FROM s)
+SELECT date, gdp, prev_gdp,
+  round((gdp - prev_gdp) / nullif(prev_gdp, 0) * 100, 2) AS qoq_growth_pct,
+  coalesce(gdp < prev_gdp, false) AS is_contraction
+FROM l
+"""
+
+SENTIMENT_CHANGES_SQL = f"""
+WITH s AS (SELECT date, value AS sentiment FROM ({STAGE_MACRO_SERIES_SQL})
+           WHERE series = 'sentiment'),
+l AS (SELECT *, lag(sentiment) OVER (ORDER BY date) AS prev_sentiment FROM s)
+SELECT date, sentiment, prev_sentiment,
+  round(sentiment - prev_sentiment, 1) AS mom_change,
+  CASE WHEN sentiment - prev_sentiment <= -5 THEN 'SHARP_DROP'
+       WHEN sentiment - prev_sentiment >= 5 THEN 'SHARP_RISE' END AS sentiment_event
+FROM l
+"""

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from signalyard.plans import documents, ingest, lookups, macro, prices
+from signalyard.operators import feed as G
+from signalyard.plans import documents, feed, ingest, lookups, macro, prices
+from signalyard.plans.feed import SignalBuild
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
@@ -27,6 +29,9 @@ CASES = [
     (macro.catalog_search, macro.CATALOG_SEARCH_SQL),
     (macro.regional_unemployment_changes, macro.REGIONAL_UNEMPLOYMENT_CHANGES_SQL),
     (macro.latest_levels, macro.LATEST_LEVELS_SQL),
+    (macro.gdp_changes, macro.GDP_CHANGES_SQL),
+    (macro.sentiment_changes, macro.SENTIMENT_CHANGES_SQL),
+    (lookups.signal_heatmap, feed.SIGNAL_HEATMAP_SQL),
     (lookups.price_history, lookups.PRICE_HISTORY_SQL),
     (lookups.latest_price_change, lookups.LATEST_PRICE_CHANGE_SQL),
     (lookups.top_movers, lookups.TOP_MOVERS_SQL),
@@ -67,3 +72,27 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
 def test_job_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
     assert_same_rows(job(spark, odd), duck(odd), sql)
+
+
+FEED_NUMBERS = ["date", "signal_type", "entity", "magnitude", "salience_score"]
+
+
+def _price_rows(b: SignalBuild):
+    return G.signal_feed([G.signal_stock_anomaly(b.scores),
+                          G.price_indicator_signals(b.indicators)]).select(*FEED_NUMBERS)
+
+
+def _macro_rows(b: SignalBuild):
+    branches = b.branches()
+    return G.signal_feed([branches[t] for t in (
+        "FED_RATE_CHANGE", "CPI_CHANGE", "SECTOR_ROTATION", "YIELD_CURVE", "GDP_CONTRACTION",
+        "SENTIMENT_SHIFT")]).select(*FEED_NUMBERS)
+
+
+@pytest.mark.parametrize("rows,sql", [(_price_rows, feed.PRICE_SIGNAL_ROWS_SQL),
+                                      (_macro_rows, feed.MACRO_SIGNAL_ROWS_SQL)],
+                         ids=["price_signals", "macro_signals"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feed_rows_match_reference_sql_but_the_summary(spark, data_root, rows, sql, folder):
+    path = f"{data_root}/{folder}"
+    assert assert_same_rows(rows(SignalBuild(spark, path)), duck(path), sql) > 0
