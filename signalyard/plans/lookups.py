@@ -17,8 +17,12 @@ from signalyard.operators.staging import ohlcv_pivot
 from signalyard.plans.common import AS_OF
 from signalyard.plans.feed import SignalBuild
 from signalyard.plans.ingest import RUN_LOG_FOLD_SQL
-from signalyard.plans.macro import YIELD_CURVE_SQL
-from signalyard.plans.prices import ANOMALY_SCORES_SQL, OHLCV_PANEL_SQL, ROLLING_VOLATILITY_SQL
+from signalyard.plans.macro import (FED_RATE_CHANGES_SQL, GDP_CHANGES_SQL, LATEST_LEVELS_SQL,
+                                    SENTIMENT_CHANGES_SQL, STAGE_MACRO_SERIES_SQL,
+                                    YIELD_CURVE_SQL)
+from signalyard.plans.prices import (ANOMALY_SCORES_SQL, DAILY_RETURNS_SQL, DRAWDOWN_SQL,
+                                     MA_CROSSOVER_SQL, OHLCV_PANEL_SQL, ROLLING_VOLATILITY_SQL,
+                                     RSI_14_SQL, VOLUME_BASELINE_SQL)
 from signalyard.sources.tables import read_table
 
 
@@ -299,3 +303,98 @@ UNION ALL SELECT 'macro_points', max(date), count(*) FROM macro_points
 UNION ALL SELECT 'filings', max(filing_date), count(*) FROM filings
 UNION ALL SELECT 'vendor_close', max(date), count(*) FROM ({OHLCV_PANEL_SQL}) WHERE close_price IS NOT NULL
 """
+
+MACRO_HISTORY_SQL = f"""
+WITH s AS (SELECT *, row_number() OVER (PARTITION BY series ORDER BY date DESC) AS rn
+           FROM ({STAGE_MACRO_SERIES_SQL}) WHERE value IS NOT NULL)
+SELECT series, date, value FROM s
+WHERE rn <= CASE series WHEN 'fed_funds' THEN 365 WHEN 'cpi' THEN 24 WHEN 'gdp' THEN 40
+                        WHEN 'housing' THEN 60 WHEN 'sentiment' THEN 60 WHEN 'breakeven' THEN 250
+                        WHEN 'treasury_10y' THEN 250 END
+"""
+
+MACRO_EVENTS_SQL = f"""
+WITH r AS (SELECT * FROM ({FED_RATE_CHANGES_SQL}) ORDER BY date DESC LIMIT 365),
+s AS (SELECT * FROM ({SENTIMENT_CHANGES_SQL}) ORDER BY date DESC LIMIT 60)
+SELECT 'rate' AS kind, date, rate_change * 10000 AS value FROM r
+WHERE rate_change IS NOT NULL AND rate_change <> 0
+UNION ALL
+SELECT sentiment_event, date, mom_change FROM s WHERE sentiment_event IS NOT NULL
+"""
+
+TICKER_SNAPSHOT_SQL = f"""
+WITH r AS ({RSI_14_SQL}), m AS ({MA_CROSSOVER_SQL}), d AS ({DRAWDOWN_SQL}),
+last AS (SELECT ticker, max(date) AS date FROM r GROUP BY ticker)
+SELECT last.ticker, last.date, r.rsi_14, r.rsi_state, m.sma_50, m.sma_200, m.crossover_event,
+       d.drawdown_pct, d.drawdown_state
+FROM last JOIN r USING (ticker, date) JOIN m USING (ticker, date) JOIN d USING (ticker, date)
+"""
+
+CONTRACTION_SUMMARY_SQL = f"""
+WITH g AS (SELECT * FROM ({GDP_CHANGES_SQL}) ORDER BY date DESC LIMIT 40)
+SELECT count(*) FILTER (WHERE is_contraction) AS contractions,
+       count(*) FILTER (WHERE is_contraction) >= 2 AS warning
+FROM g
+"""
+
+LIQUIDITY_METRICS_SQL = f"""
+WITH r AS (SELECT least(greatest(volume / avg20, 0.5), 5.0) AS ratio
+           FROM ({VOLUME_BASELINE_SQL}) WHERE avg20 > 0 AND volume IS NOT NULL),
+a AS (SELECT count(*) AS n, avg(ratio) AS avg, max(ratio) AS mx, min(ratio) AS mn FROM r),
+i AS (SELECT *, CASE WHEN avg > 1.2 THEN 'elevated' WHEN avg < 0.8 THEN 'light'
+                     ELSE 'normal' END AS interpretation FROM a WHERE n > 0)
+SELECT 'watchlist_avg_volume_ratio' AS metric_id, {_half_up('avg', 2)} AS value, interpretation FROM i
+UNION ALL SELECT 'watchlist_max_volume_ratio', {_half_up('mx', 2)}, interpretation FROM i
+UNION ALL SELECT 'watchlist_min_volume_ratio', {_half_up('mn', 2)}, interpretation FROM i
+"""
+
+# Without the free-text interpretation column.
+MARKET_BREADTH_VALUES_SQL = f"""
+WITH r AS (SELECT date, daily_return * 100 AS r FROM ({DAILY_RETURNS_SQL})
+           WHERE daily_return IS NOT NULL),
+a AS (SELECT date, count(*) AS n, count(*) FILTER (WHERE r > 0) AS up, median(r) AS med,
+             max(r) - min(r) AS disp FROM r GROUP BY date)
+SELECT date, 'breadth_up' AS metric_id, {_half_up('up / n', 4)} AS value FROM a
+UNION ALL SELECT date, 'median_return', {_half_up('med', 2)} FROM a
+UNION ALL SELECT date, 'dispersion', {_half_up('disp', 2)} FROM a
+"""
+
+_NATIONAL_SQL = """
+SELECT date, value * {scale} AS value FROM (
+  SELECT date, value, row_number() OVER (PARTITION BY date
+                                         ORDER BY ingested_at DESC, value DESC) AS rn
+  FROM macro_points
+  WHERE variable = '{variable}' AND geo_id = 'country/USA' AND effective_end IS NULL
+    AND value IS NOT NULL)
+WHERE rn = 1
+"""
+
+# Without the free-text label column.
+TERM_STRUCTURE_VALUES_SQL = f"""
+WITH j AS (SELECT l.date, l.value - s.value AS spread
+           FROM ({_NATIONAL_SQL.format(variable='TREASURY_10Y', scale=1.0)}) l
+           JOIN ({_NATIONAL_SQL.format(variable='EFFR_PCT', scale=100.0)}) s USING (date)),
+a AS (SELECT count(*) AS n, {_half_up('arg_max(spread, date)', 2)} AS last,
+             count(*) FILTER (WHERE spread < 0) AS inv FROM j)
+SELECT 'term_spread_10y_3m' AS metric_id, last AS value,
+       CASE WHEN last < 0 THEN 'inverted' WHEN last < 0.25 THEN 'flat' ELSE 'positive' END
+         AS interpretation
+FROM a WHERE n > 0
+UNION ALL SELECT 'term_curve_inversion_days', inv, 'count' FROM a WHERE n > 0
+"""
+
+# Without the free-text label column.
+MACRO_SPREAD_VALUES_SQL = f"""
+WITH l AS ({LATEST_LEVELS_SQL}),
+v AS (SELECT max(value) FILTER (WHERE variable = 'TREASURY_10Y') AS t10,
+             max(value) FILTER (WHERE variable = 'INFLATION_EXPECTATIONS_10Y') AS be,
+             max(value) FILTER (WHERE variable = 'CONSUMER_SENTIMENT') AS sent FROM l),
+m AS (SELECT {_half_up('t10 - be', 2)} AS ry, {_half_up('sent', 2)} AS s FROM v)
+SELECT 'real_yield_proxy' AS metric_id, ry AS value,
+       CASE WHEN ry > 1 THEN 'tight' WHEN ry < 0 THEN 'loose' ELSE 'neutral' END AS interpretation
+FROM m WHERE ry IS NOT NULL
+UNION ALL
+SELECT 'consumer_sentiment_level', s,
+       CASE WHEN s >= 90 THEN 'firm' WHEN s >= 70 THEN 'mixed' ELSE 'weak' END
+FROM m WHERE s IS NOT NULL
+"""

@@ -32,6 +32,11 @@ CASES = [
     (macro.gdp_changes, macro.GDP_CHANGES_SQL),
     (macro.sentiment_changes, macro.SENTIMENT_CHANGES_SQL),
     (lookups.signal_heatmap, feed.SIGNAL_HEATMAP_SQL),
+    (lookups.macro_history, lookups.MACRO_HISTORY_SQL),
+    (lookups.macro_events, lookups.MACRO_EVENTS_SQL),
+    (lookups.ticker_snapshot, lookups.TICKER_SNAPSHOT_SQL),
+    (lookups.contraction_summary, lookups.CONTRACTION_SUMMARY_SQL),
+    (lookups.liquidity_metrics, lookups.LIQUIDITY_METRICS_SQL),
     (lookups.price_history, lookups.PRICE_HISTORY_SQL),
     (lookups.latest_price_change, lookups.LATEST_PRICE_CHANGE_SQL),
     (lookups.top_movers, lookups.TOP_MOVERS_SQL),
@@ -96,3 +101,20 @@ def _macro_rows(b: SignalBuild):
 def test_feed_rows_match_reference_sql_but_the_summary(spark, data_root, rows, sql, folder):
     path = f"{data_root}/{folder}"
     assert assert_same_rows(rows(SignalBuild(spark, path)), duck(path), sql) > 0
+
+
+# Metric jobs whose label or interpretation is free text: the other columns.
+VALUE_CASES = [
+    (lookups.market_breadth, lookups.MARKET_BREADTH_VALUES_SQL, ["date", "metric_id", "value"]),
+    (lookups.term_structure_metrics, lookups.TERM_STRUCTURE_VALUES_SQL,
+     ["metric_id", "value", "interpretation"]),
+    (lookups.macro_spread_metrics, lookups.MACRO_SPREAD_VALUES_SQL,
+     ["metric_id", "value", "interpretation"]),
+]
+
+
+@pytest.mark.parametrize("job,sql,cols", VALUE_CASES, ids=[c[0].__name__ for c in VALUE_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_metric_values_match_reference_sql(spark, data_root, job, sql, cols, folder):
+    path = f"{data_root}/{folder}"
+    assert assert_same_rows(job(spark, path).select(*cols), duck(path), sql) > 0
