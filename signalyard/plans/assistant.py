@@ -171,3 +171,24 @@ def signal_details(spark: SparkSession, data_dir: str) -> DataFrame:
         union = union.unionByName(d)
     feed = price_macro_feed(b, sectors=True)
     return feed.join(union, ["date", "signal_type", "entity"], "left")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) for question routing.
+# ---------------------------------------------------------------------------
+
+ROUTE_QUESTIONS_SQL = """
+WITH q AS (SELECT conv_id, turn, lower(text) AS q FROM chat_turns WHERE role = 'user'),
+k AS (SELECT DISTINCT ticker, key FROM (
+        SELECT ticker, lower(ticker) AS key FROM ticker_master
+        UNION ALL
+        SELECT ticker, lower(regexp_split_to_array(trim(company_name), '\\s+')[1]) FROM ticker_master)
+      WHERE key IS NOT NULL AND key <> ''),
+w(tag, kw) AS (VALUES ('signals', 'signal'), ('rates', 'rate'), ('rates', 'fed'),
+                      ('volatility', 'volatil'), ('cpi', 'cpi'), ('cpi', 'inflation'),
+                      ('gdp', 'gdp'), ('housing', 'housing'), ('sentiment', 'sentiment'),
+                      ('breakeven', 'breakeven'), ('curve', 'curve'), ('curve', 'yield'))
+SELECT DISTINCT conv_id, turn, 'ticker' AS kind, ticker AS tag FROM q JOIN k ON contains(q, key)
+UNION
+SELECT DISTINCT conv_id, turn, 'topic', tag FROM q JOIN w ON contains(q, kw)
+"""

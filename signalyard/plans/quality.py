@@ -92,3 +92,38 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     b.indicators = W.write_table(b.indicators, f"{run}/price_indicators", ("ticker", "date"))
     b.feed = W.write_table(b.feed, f"{run}/signal_feed", ("date",))
     return gate(b)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) for the checks that
+# read raw tables only.
+# ---------------------------------------------------------------------------
+
+CHECK_UNIQUE_SQL = """
+SELECT 'daily_quotes' AS relation,
+       concat_ws('|', coalesce(ticker, ''), coalesce(CAST(date AS VARCHAR), ''),
+                 coalesce(source, '')) AS key_value,
+       count(*) AS occurrences
+FROM daily_quotes GROUP BY ticker, date, source HAVING count(*) > 1
+UNION ALL
+SELECT 'filings', concat_ws('|', coalesce(cik, ''), coalesce(accession_number, '')), count(*)
+FROM filings GROUP BY cik, accession_number HAVING count(*) > 1
+UNION ALL
+SELECT 'filing_chunks', concat_ws('|', coalesce(accession_number, ''), coalesce(section, ''),
+                                  coalesce(CAST(chunk_ix AS VARCHAR), '')), count(*)
+FROM filing_chunks GROUP BY accession_number, section, chunk_ix HAVING count(*) > 1
+"""
+
+CHECK_FRESHNESS_SQL = """
+WITH n AS (SELECT 'daily_quotes' AS relation, max(ingested_at) AS newest, 48 AS warn, 168 AS err
+           FROM daily_quotes
+           UNION ALL
+           SELECT 'macro_points', max(ingested_at), 168, 720 FROM macro_points),
+a AS (SELECT relation, newest, warn, err,
+             CAST(floor((epoch_us(TIMESTAMP '2026-11-21 00:00:00') - epoch_us(newest))
+                        / 3600000000) AS BIGINT) AS age_hours FROM n)
+SELECT relation, newest, age_hours,
+       CASE WHEN age_hours >= err THEN 'error' WHEN age_hours >= warn THEN 'warn'
+            ELSE 'pass' END AS state
+FROM a
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from signalyard.operators import feed as G
-from signalyard.plans import documents, feed, ingest, lookups, macro, prices
+from signalyard.plans import assistant, documents, feed, ingest, lookups, macro, prices, quality
 from signalyard.plans.feed import SignalBuild
 from tests.helpers import assert_same_rows, duck
 
@@ -37,6 +37,9 @@ CASES = [
     (lookups.ticker_snapshot, lookups.TICKER_SNAPSHOT_SQL),
     (lookups.contraction_summary, lookups.CONTRACTION_SUMMARY_SQL),
     (lookups.liquidity_metrics, lookups.LIQUIDITY_METRICS_SQL),
+    (assistant.route_questions, assistant.ROUTE_QUESTIONS_SQL),
+    (quality.check_unique, quality.CHECK_UNIQUE_SQL),
+    (quality.check_freshness, quality.CHECK_FRESHNESS_SQL),
     (lookups.price_history, lookups.PRICE_HISTORY_SQL),
     (lookups.latest_price_change, lookups.LATEST_PRICE_CHANGE_SQL),
     (lookups.top_movers, lookups.TOP_MOVERS_SQL),
