@@ -132,3 +132,76 @@ def test_parse_summaries_equals_a_line_loop(spark, folder):
             for r in _rows(folder, "summary_responses")}
     got = {r[0]: tuple(r[1:]) for r in documents.parse_summaries(spark, folder).collect()}
     assert got == want
+
+
+def _object(payload: str):
+    try:
+        obj = json.loads(payload)
+    except ValueError:
+        return None
+    return obj if isinstance(obj, dict) else None
+
+
+def _naive(ts: dt.datetime) -> dt.datetime:
+    return ts.astimezone(dt.timezone.utc).replace(tzinfo=None) if ts.tzinfo else ts
+
+
+def test_live_snapshot_equals_a_message_loop(spark, folder):
+    last, counts = {}, collections.Counter()
+    for r in _rows(folder, "tick_messages"):
+        obj = _object(r["payload"])
+        ticker = obj.get("ticker") if obj else None
+        if not isinstance(ticker, str) or ticker == "":
+            continue
+        counts[ticker] += 1
+        order = (_naive(r["published_at"]), r["msg_id"])
+        if ticker not in last or order > last[ticker][0]:
+            last[ticker] = (order, _number(obj.get("price")), _number(obj.get("change_pct")))
+    total = sum(counts.values())
+    want = {t: (price, change, order[0], counts[t], total)
+            for t, (order, price, change) in last.items()}
+    got = {r["ticker"]: (r["price"], r["change_pct"], r["last_published_at"], r["ticker_messages"],
+                         r["total_messages"])
+           for r in streams.live_snapshot_stream(spark, folder).collect()}
+    assert got == want
+
+
+def test_quote_stream_equals_a_message_loop(spark, folder):
+    best = {}
+    for r in _rows(folder, "tick_messages"):
+        obj = _object(r["payload"]) if r["msg_key"] is not None else None
+        if obj is None:
+            continue
+        ticker, day = obj.get("ticker"), obj.get("date")
+        if not isinstance(ticker, str) or ticker == "" or not isinstance(day, str) \
+                or not re.fullmatch(r"\d{4}-\d{2}-\d{2}", day):
+            continue
+        try:
+            date = dt.date.fromisoformat(day)
+        except ValueError:
+            continue
+        source = obj.get("source", None)
+        volume, query_id = obj.get("volume"), obj.get("query_id")
+        values = (*[_number(obj.get(f)) for f in ("open", "high", "low", "close")],
+                  volume if isinstance(volume, int) and not isinstance(volume, bool) else None,
+                  query_id if isinstance(query_id, str) else None)
+        key = (ticker, date, "unknown" if source is None else source)
+        order = (_naive(r["published_at"]), r["msg_id"])
+        if key not in best or order > best[key][0]:
+            best[key] = (order, values)
+    want = {k: v for k, (_, v) in best.items()}
+    got = {tuple(r[:3]): tuple(r[3:]) for r in streams.stream_quote_upsert(spark, folder).collect()}
+    assert got == want and got
+
+
+def test_encoded_quotes_parse_back_to_the_prices_table(spark, folder):
+    table = ingest.quote_ingest_upsert(spark, folder).collect()
+    want = {(f"{r['ticker']}:{r['date'].isoformat()}",
+             json.dumps({"ticker": r["ticker"], "date": r["date"].isoformat(),
+                         "open": r["open_price"], "high": r["high_price"], "low": r["low_price"],
+                         "close": r["close_price"], "volume": r["volume"], "source": r["source"],
+                         "query_id": r["query_id"]}, sort_keys=True))
+            for r in table}
+    got = {(r["key"], json.dumps(json.loads(r["value"]), sort_keys=True))
+           for r in ingest.encode_quote_messages(spark, folder).collect()}
+    assert got == want and got
