@@ -99,3 +99,13 @@ SELECT accession_number, ticker, form_type, filing_date FROM filings f
 WHERE text_ingested_at IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM summary_responses s WHERE s.accession_number = f.accession_number)
 """
+
+CHUNK_SECTIONS_SQL = f"""
+WITH s AS ({REASSEMBLE_SECTIONS_SQL}),
+c AS (SELECT accession_number, section, body, unnest(range(0, ceil(length(body) / 6000)::BIGINT)) AS ix
+      FROM s WHERE body IS NOT NULL AND length(body) > 0)
+SELECT accession_number, section, CAST(ix AS INTEGER) AS chunk_ix,
+       substring(body, ix * 6000 + 1, 6000) AS content,
+       CAST(length(substring(body, ix * 6000 + 1, 6000)) AS INTEGER) AS char_count
+FROM c
+"""

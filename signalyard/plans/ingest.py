@@ -201,6 +201,16 @@ SELECT ticker, date, source, open_price, high_price, low_price, close_price, vol
 FROM r WHERE rn = 1
 """
 
+QUARANTINE_ERRORS_SQL = """
+SELECT accession_number AS record_key, 'fetch_text' AS stage, 'HTTP ' || http_status AS error_msg,
+       http_status, substring(html, 1, 1000) AS raw_snippet, fetched_at AS occurred_at
+FROM filing_pages WHERE http_status IS DISTINCT FROM 200 OR html IS NULL
+UNION ALL
+SELECT series_id, 'fetch_observations', 'HTTP ' || http_status, http_status,
+       substring(body, 1, 1000), requested_at
+FROM obs_payloads WHERE http_status IS DISTINCT FROM 200
+"""
+
 MACRO_CONFORM_SQL = """
 WITH r AS (SELECT variable, geo_id, date, value, source, ingested_at,
                   row_number() OVER (PARTITION BY variable, geo_id, date

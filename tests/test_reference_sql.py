@@ -40,6 +40,8 @@ CASES = [
     (assistant.route_questions, assistant.ROUTE_QUESTIONS_SQL),
     (quality.check_unique, quality.CHECK_UNIQUE_SQL),
     (quality.check_freshness, quality.CHECK_FRESHNESS_SQL),
+    (documents.chunk_sections, documents.CHUNK_SECTIONS_SQL),
+    (ingest.quarantine_errors, ingest.QUARANTINE_ERRORS_SQL),
     (lookups.price_history, lookups.PRICE_HISTORY_SQL),
     (lookups.latest_price_change, lookups.LATEST_PRICE_CHANGE_SQL),
     (lookups.top_movers, lookups.TOP_MOVERS_SQL),
