@@ -12,7 +12,11 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from signalyard.plans import documents, ingest, streams
+from signalyard.operators import lookups as T
+from signalyard.operators import metrics as A
+from signalyard.plans import documents, feed, ingest, lookups, streams
+from signalyard.plans.common import AS_OF
+from tests.helpers import duck, rows_of, same
 
 
 def _rows(folder: str, table: str) -> list[dict]:
@@ -205,3 +209,89 @@ def test_encoded_quotes_parse_back_to_the_prices_table(spark, folder):
     got = {(r["key"], json.dumps(json.loads(r["value"]), sort_keys=True))
            for r in ingest.encode_quote_messages(spark, folder).collect()}
     assert got == want and got
+
+
+def _summaries(folder: str) -> list[tuple]:
+    """Summary rows: the latest response per filing, parsed, joined to the
+    filing's metadata."""
+    latest = {}
+    for r in _rows(folder, "summary_responses"):
+        order = (r["responded_at"], r["response_id"])
+        if r["accession_number"] not in latest or order > latest[r["accession_number"]][0]:
+            latest[r["accession_number"]] = (order, r)
+    meta = collections.defaultdict(set)
+    for f in _rows(folder, "filings"):
+        meta[f["accession_number"]].add((f["ticker"], f["form_type"], f["filing_date"]))
+    out = []
+    for acc, (_, r) in latest.items():
+        revenue, guidance, risk, tone, context = _parse_response(r["response_text"])
+        for ticker, form, filed in meta.get(acc, ()):
+            out.append((acc, ticker, form, filed, revenue, guidance, risk, (tone or "")[:32],
+                        context, r["model"]))
+    return out
+
+
+def _narratives(folder: str) -> list[tuple]:
+    newest = {}
+    for row in _summaries(folder):
+        acc, ticker, form, filed = row[:4]
+        order = (filed is not None, filed or dt.date.min, acc)
+        if (ticker, form) not in newest or order > newest[(ticker, form)][0]:
+            newest[(ticker, form)] = (order, row)
+    return [row for _, row in newest.values()]
+
+
+def _same_rows(got: list, want: list) -> None:
+    got, want = rows_of(got), rows_of(want)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert len(g) == len(w) and all(same(a, b) for a, b in zip(g, w)), (g, w)
+
+
+def test_filing_summary_ingest_equals_a_response_loop(spark, folder):
+    got = [tuple(r) for r in ingest.filing_summary_ingest(spark, folder).collect()]
+    _same_rows(got, _summaries(folder))
+
+
+def test_latest_narratives_and_tones_equal_a_loop(spark, folder):
+    narratives = _narratives(folder)
+    want = [(r[1], r[2], r[0], r[3], r[7], r[4], r[5], r[6]) for r in narratives]
+    _same_rows([tuple(r) for r in lookups.latest_narratives(spark, folder).collect()], want)
+    tones = collections.Counter(r[7].upper() for r in narratives)
+    _same_rows([tuple(r) for r in lookups.tone_breakdown(spark, folder).collect()],
+               list(tones.items()))
+
+
+# Filing salience by upper-cased tone; any other tone scores 0.5.
+_TONE_SCORE = {"NEGATIVE": 2.5, "CAUTIOUS": 1.5, "POSITIVE": 1.0}
+
+
+def _feed_numbers(folder: str) -> list[tuple]:
+    """(date, signal_type, entity, magnitude, salience_score) of every feed
+    row: the price and macro types by their SQL, filings by the loop."""
+    con = duck(folder)
+    rows = [tuple(r) for sql in (feed.PRICE_SIGNAL_ROWS_SQL, feed.MACRO_SIGNAL_ROWS_SQL)
+            for r in con.execute(sql).fetchall()]
+    rows += [(r[3], "SEC_FILING", r[1], None, _TONE_SCORE.get(r[7].upper(), 0.5))
+             for r in _narratives(folder) if r[3] is not None]
+    return rows
+
+
+def test_feed_and_its_reads_equal_the_branch_union(spark, folder):
+    rows = _feed_numbers(folder)
+    signals = feed.signal_feed(spark, folder).cache()
+    try:
+        got = signals.select("date", "signal_type", "entity", "magnitude", "salience_score")
+        _same_rows([tuple(r) for r in got.collect()], rows)
+        _same_rows([tuple(r) for r in A.signal_stats(signals).collect()],
+                   [(len(rows), len({r[1] for r in rows}), len({r[2] for r in rows}))])
+        newest = sorted(rows, key=lambda r: (-r[0].toordinal(), -abs(r[4]), r[1], r[2]))[:5]
+        _same_rows([tuple(r) for r in T.top_signals(signals).collect()],
+                   [(i + 1, *r) for i, r in enumerate(newest)])
+        window = [r for r in rows if AS_OF - dt.timedelta(days=1) <= r[0] <= AS_OF]
+        salient = sorted(window, key=lambda r: (-abs(r[4]), -r[0].toordinal(), r[1], r[2]))[:20]
+        recent = T.recent_signals(signals, AS_OF).select(*T.FEED_OUT)
+        _same_rows([tuple(r) for r in recent.collect()],
+                   [(i + 1, *r) for i, r in enumerate(salient)])
+    finally:
+        signals.unpersist()
