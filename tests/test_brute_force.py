@@ -74,7 +74,8 @@ def test_decode_ticks_equals_json_rules(spark, folder):
     assert got == want
 
 
-def test_tick_anomalies_equal_a_per_ticker_loop(spark, folder):
+def _tick_anomalies(folder: str) -> list[tuple]:
+    """(ticker, price, z, mean, severity, tick_ts, source) by a per-ticker loop."""
     by_ticker = collections.defaultdict(list)
     seen = set()
     for r in sorted(_rows(folder, "tick_messages"), key=lambda r: r["msg_id"]):
@@ -86,7 +87,7 @@ def test_tick_anomalies_equal_a_per_ticker_loop(spark, folder):
         source = obj.get("source")
         by_ticker[ticker].append((_instant(obj.get("timestamp")), price, r["msg_id"],
                                   source if isinstance(source, str) else "SIMULATED"))
-    want = []
+    out = []
     for ticker, ticks in by_ticker.items():
         ticks.sort(key=lambda t: (t[0] is not None, t[0] or dt.datetime.min, t[1], t[2]))
         for i, (ts, price, _, source) in enumerate(ticks):
@@ -97,7 +98,12 @@ def test_tick_anomalies_equal_a_per_ticker_loop(spark, folder):
             sd = math.sqrt(sum((v - mean) ** 2 for v in window) / len(window))
             z = 0.0 if max(window) == min(window) else (price - mean) / sd
             if abs(z) > 2:
-                want.append((ticker, price, z, mean, "HIGH" if abs(z) > 3 else "MEDIUM", ts, source))
+                out.append((ticker, price, z, mean, "HIGH" if abs(z) > 3 else "MEDIUM", ts, source))
+    return out
+
+
+def test_tick_anomalies_equal_a_per_ticker_loop(spark, folder):
+    want = _tick_anomalies(folder)
     got = [tuple(r) for r in streams.tick_anomalies_batch(spark, folder).collect()]
 
     def key(r):
@@ -111,6 +117,20 @@ def test_tick_anomalies_equal_a_per_ticker_loop(spark, folder):
         assert abs(g[2] - w[2]) <= 0.0005 + 1e-9 and abs(g[3] - w[3]) <= 0.00005 + 1e-9
 
 
+def test_alerts_equal_the_anomaly_loop(spark, folder):
+    want = _tick_anomalies(folder)
+    alerts = [(r["ticker"], r["tick_ts"], r["direction"], r["severity"])
+              for r in streams.anomaly_alerts(spark, folder).collect()]
+    expected = [(t, ts, "spike" if z > 0 else "drop", sev) for t, _, z, _, sev, ts, _ in want]
+    assert collections.Counter(alerts) == collections.Counter(expected)
+    newest = sorted(want, key=lambda r: (r[5] is None, -(r[5] or dt.datetime.min).timestamp(),
+                                         r[0], r[1]))[:10]
+    got = [tuple(r) for r in streams.recent_alerts(spark, folder).collect()]
+    assert [g[:4] for g in got] == [(i + 1, t, ts, p) for i, (t, p, _, _, _, ts, _)
+                                    in enumerate(newest)]
+    assert [g[5] for g in got] == [r[4] for r in newest]
+
+
 _LABEL = re.compile(r"^(REVENUE|GUIDANCE|RISK|TONE|CONTEXT)\s*:\s*(.*)$", re.I | re.S)
 
 
