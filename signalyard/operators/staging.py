@@ -84,14 +84,18 @@ def stage_macro_series(rows: DataFrame, as_of: dt.date,
     """All staged national series in one long frame (series, date, value).
 
     One scan feeds every series; a repeated (series, date) keeps the latest
-    ingested row, ties by the greater value.
+    ingested row, ties by the greater value. The rows are partitioned by
+    series once: the de-duplication and every per-series window downstream
+    (changes, growth, events) reuse that partitioning instead of shuffling
+    again. National series are few and bounded by the calendar.
     """
     parts = [select_series(rows, name, variable, divisor, years, keep, geo, as_of)
              for name, variable, divisor, years, keep, geo in series]
     staged = parts[0]
     for p in parts[1:]:
         staged = staged.unionByName(p)
-    best = latest_per_key(staged, ["series", "date"], ["ingested_at", "value"])
+    best = latest_per_key(staged.repartition("series"), ["series", "date"],
+                          ["ingested_at", "value"])
     return best.select("series", "date", "value")
 
 
