@@ -41,7 +41,10 @@ def ohlcv_pivot(long_prices: DataFrame,
     Each column is the largest non-NULL value of its variable for the key,
     NULL when there is none. An optional watchlist (a list or a one-column
     DataFrame of tickers) restricts the panel; the filter is pushed to the
-    scan. The aggregation is partial: duplicates collapse before the shuffle.
+    scan. The long rows are partitioned by ticker once: the pivot and every
+    per-ticker window over the panel (returns, volatility, RSI, averages,
+    drawdown) reuse that partitioning, so the whole indicator plan shuffles
+    once. A ticker's daily rows are bounded by the calendar.
     """
     rows = long_prices.where(F.col("variable").isin(list(OHLCV_VARIABLES)))
     if isinstance(tickers, DataFrame):
@@ -50,7 +53,7 @@ def ohlcv_pivot(long_prices: DataFrame,
         rows = rows.where(F.col("ticker").isin(list(tickers)))
     aggs = [F.max(F.when(F.col("variable") == v, F.col("value"))).alias(name)
             for v, name in OHLCV_VARIABLES.items()]
-    return rows.groupBy("ticker", "date").agg(*aggs)
+    return rows.repartition("ticker").groupBy("ticker", "date").agg(*aggs)
 
 
 def _years_back(as_of: dt.date, years: int) -> F.Column:
