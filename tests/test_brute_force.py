@@ -14,7 +14,8 @@ import pytest
 
 from signalyard.operators import lookups as T
 from signalyard.operators import metrics as A
-from signalyard.plans import documents, feed, ingest, lookups, streams
+from signalyard.plans import documents, feed, ingest, lookups, quality, streams
+from signalyard.plans import prices as price_jobs
 from signalyard.plans.common import AS_OF
 from tests.helpers import duck, rows_of, same
 
@@ -315,3 +316,52 @@ def test_feed_and_its_reads_equal_the_branch_union(spark, folder):
                    [(i + 1, *r) for i, r in enumerate(salient)])
     finally:
         signals.unpersist()
+
+
+def _count(con, sql: str) -> int:
+    return con.execute(sql).fetchone()[0]
+
+
+def test_quality_checks_and_gate_equal_direct_counts(spark, folder):
+    con = duck(folder)
+    rows = _feed_numbers(folder)
+    not_null = {("daily_quotes", c): _count(con, f"SELECT count(*) FROM daily_quotes WHERE {c} IS NULL")
+                for c in ("ticker", "date", "source")}
+    # Feed dates, types and entities are never NULL; summaries are always written.
+    not_null.update({("signal_feed", c): 0 for c in ("date", "signal_type", "entity", "summary")})
+    got = {(r["relation"], r["column_name"]): (r["nulls"], r["passed"])
+           for r in quality.check_not_null(spark, folder).collect()}
+    assert got == {k: (n, n == 0) for k, n in not_null.items()}
+
+    rsi = f"({price_jobs.RSI_14_SQL})"
+    accepted = {
+        "rsi_14.rsi_state": _count(con, f"SELECT count(*) FROM {rsi} WHERE rsi_state IS NULL "
+                                        "OR rsi_state NOT IN ('OVERBOUGHT', 'OVERSOLD', 'NEUTRAL')"),
+        "ma_crossover.crossover_event": _count(
+            con, f"SELECT count(*) FROM ({price_jobs.MA_CROSSOVER_SQL}) WHERE crossover_event "
+                 "NOT IN ('GOLDEN_CROSS', 'DEATH_CROSS')"),
+        "drawdown.drawdown_state": _count(
+            con, f"SELECT count(*) FROM ({price_jobs.DRAWDOWN_SQL}) WHERE drawdown_state "
+                 "NOT IN ('BEAR', 'CORRECTION')"),
+        "signal_feed.signal_type": sum(r[1] not in {
+            "STOCK_ANOMALY", "FED_RATE_CHANGE", "CPI_CHANGE", "SEC_FILING", "RSI_EXTREME",
+            "MA_CROSSOVER", "DRAWDOWN", "SECTOR_ROTATION", "YIELD_CURVE", "GDP_CONTRACTION",
+            "SENTIMENT_SHIFT"} for r in rows),
+    }
+    got = {r["check_name"]: r["violations"]
+           for r in quality.check_accepted_values(spark, folder).collect()}
+    assert got == accepted
+    ranges = {
+        "rsi_in_range": _count(con, f"SELECT count(*) FROM {rsi} WHERE rsi_14 < 0 OR rsi_14 > 100"),
+        "salience_non_negative": sum(r[4] is not None and r[4] < 0 for r in rows),
+    }
+    got = {r["check_name"]: r["violations"] for r in quality.check_range(spark, folder).collect()}
+    assert got == ranges
+
+    repeated = [r[0] + "." + r[1] for r in con.execute(quality.CHECK_UNIQUE_SQL).fetchall()]
+    failed = {f"{rel}.{col}": n > 0 for (rel, col), n in not_null.items()}
+    failed.update({name: n > 0 for name, n in {**accepted, **ranges}.items()})
+    failed.update({key: True for key in repeated})
+    gate = quality.quality_gate(spark, folder).collect()
+    assert {r["check_id"]: r["failed"] for r in gate} == failed
+    assert {r["gate_open"] for r in gate} == {not any(failed.values())}
