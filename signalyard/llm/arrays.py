@@ -26,11 +26,12 @@ def per_batch(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch],
     return df.mapInArrow(run, schema)
 
 
-def dealt_by(df: DataFrame, *keys: str) -> DataFrame:
-    """Rows of equal keys in one task, next to each other. The number of tasks
-    is fixed, because the Python work per byte is too heavy to merge them."""
+def dealt_by(df: DataFrame, key: str, *order: str) -> DataFrame:
+    """Rows of equal keys in one task, next to each other and in ``order``. The
+    number of tasks is fixed, because the Python work on a byte is too heavy to
+    merge small tasks."""
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    return df.repartition(tasks, key).sortWithinPartitions(key, *order)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
