@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from signalyard.llm.arrays import per_batch, raw_bytes, word_bounds, word_symbols
-from signalyard.llm.stretches import Stretch, Windows, covered_mask, repeated_windows
+from signalyard.llm.stretches import Stretch, Windows, covered_mask, repeated_windows, with_id
 from signalyard.llm.suffixes import true_spans
 
 SHARD_CHARS = 1_000_000
@@ -121,5 +121,5 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
              *[pa.array(c, pa.int64()) for c in counts]],
             names=["doc_id", "kept", "n_words", "n_removed"])
 
-    return per_batch(docs.select("doc_id", "text").join(spans, "doc_id", "left"), work,
+    return per_batch(with_id(docs).join(spans, "doc_id", "left"), work,
                      "doc_id long, kept string, n_words long, n_removed long")

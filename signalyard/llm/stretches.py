@@ -82,6 +82,12 @@ def runs_of(text: str | None, w: Windows) -> tuple[np.ndarray, ...]:
             start.astype(np.int32), (end - start).astype(np.int32))
 
 
+def with_id(docs: DataFrame) -> DataFrame:
+    """The columns and rows that every step reads. All steps spell this alike,
+    so that Spark shuffles the texts by id once for all of them."""
+    return docs.select("doc_id", "text").where("doc_id is not null")
+
+
 def run_table(docs: DataFrame, w: Windows) -> DataFrame:
     """One row per run of windows of each document (doc_id, text)."""
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -146,6 +152,14 @@ def stretch_table(docs: DataFrame, seats: DataFrame, w: Windows) -> DataFrame:
     return per_batch(docs.select("doc_id", "text").join(per_doc, "doc_id"), work, STRETCH)
 
 
+def may_repeat(batch: pa.RecordBatch) -> np.ndarray:
+    """Rows whose key is next to an equal one or at the edge of the batch, or
+    that stand for several copies. No other row can meet its like."""
+    keys = batch.column("key").to_numpy()
+    same = np.concatenate([[True], keys[1:] == keys[:-1], [True]])[:len(keys) + 1]
+    return same[1:] | same[:-1] | (batch.column("copies").to_numpy() > 1)
+
+
 Resolve = Callable[[list[list[Stretch]]], list[list[tuple[int, int]]]]
 
 
@@ -157,11 +171,18 @@ def resolved(stretches: DataFrame, resolve: Resolve, group_rows: int = 2000) ->
     ``resolve`` some thousand rows at a time."""
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def solve(groups: list[list[dict]]) -> pa.RecordBatch:
-            groups = [g for g in groups if len(g) > 1 or g[0]["copies"] > 1]
-            asked = [[Stretch(x["copies"], x["n"], x["left"], x["right"]) for x in g]
-                     for g in groups]
+            asked, places = [], []
+            for group in groups:
+                # Stretches of different runs can be equal; they count as copies.
+                same: dict[tuple[bytes, bytes], list[dict]] = {}
+                for x in group:
+                    same.setdefault((x["left"], x["right"]), []).append(x)
+                if len(same) > 1 or len(group) > 1 or group[0]["copies"] > 1:
+                    asked.append([Stretch(sum(x["copies"] for x in own), own[0]["n"], *sides)
+                                  for sides, own in same.items()])
+                    places += same.values()
             rows = [(x["a"], x["r"], x["at"] + low, x["at"] + high)
-                    for x, spans in zip((x for g in groups for x in g), resolve(asked))
+                    for own, spans in zip(places, resolve(asked)) for x in own
                     for low, high in spans]
             columns = list(zip(*rows)) or [[]] * 4
             return pa.RecordBatch.from_arrays(
@@ -170,7 +191,7 @@ def resolved(stretches: DataFrame, resolve: Resolve, group_rows: int = 2000) ->
 
         groups, held, key = [], 0, None
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in batch.filter(pa.array(may_repeat(batch))).to_pylist():
                 if row["key"] != key:
                     if held >= group_rows:
                         yield solve(groups)
@@ -193,6 +214,7 @@ def repeated_windows(docs: DataFrame, w: Windows, resolve: Resolve,
     With ``resolve_copies`` runs that occur more than once as a whole are also
     put to ``resolve``; without it only runs that differ are."""
     spark = docs.sparkSession
+    docs = with_id(docs)
     anchors = (run_table(docs, w).groupBy("a").count().where("count > 1").select("a"))
     path = scratch_path(spark, "runs")
     run_table(docs, w).join(anchors, "a").write.parquet(path)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from signalyard.llm.arrays import byte_symbols, per_batch
-from signalyard.llm.stretches import Stretch, Windows, covered_mask, repeated_windows
+from signalyard.llm.stretches import Stretch, Windows, covered_mask, repeated_windows, with_id
 
 CORE, END = 256, -1
 
@@ -160,5 +160,5 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
              *[pa.array(c, pa.int64()) for c in counts]],
             names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return per_batch(docs.select("doc_id", "text").join(spans, "doc_id", "left"), work,
+    return per_batch(with_id(docs).join(spans, "doc_id", "left"), work,
                      "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
