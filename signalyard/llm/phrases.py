@@ -104,7 +104,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
     return) and compared unchanged. Returns doc_id, ``kept`` (the remaining
     words joined by one space), n_words and n_removed. A NULL text has no
     words. Sequences are judged on the input, so all copies go."""
-    windows = Windows(length, max(1, length // 2), max(1, length // 4), word_symbols, cut_words)
+    windows = Windows(length, max(1, length // 2), max(1, length // 2), word_symbols, cut_words)
     spans = repeated_windows(docs, windows, resolve_by_automata, resolve_copies=True)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
