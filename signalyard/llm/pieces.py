@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-KEPT_WORDS = 300_000
+KEPT_WORDS = 600_000
+SHORT = 40          # characters; a short word's agenda is a plain list
 
 
 class PieceEncoder:
@@ -43,6 +44,8 @@ class PieceEncoder:
 
     def merged(self, word: str) -> list[str]:
         """The pieces of one word."""
+        if len(word) <= SHORT:
+            return self.merged_short(word)
         symbols: list[str] = list(word)
         after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
         scores, agenda = self.scores, []
@@ -70,6 +73,21 @@ class PieceEncoder:
                     heapq.heappush(agenda, (scores[wider], h, wider))
         return [s for s in symbols if s]
 
+    def merged_short(self, word: str) -> list[str]:
+        """As ``merged``. The agenda has the score of each adjacent pair in
+        place, and the first of the best is taken."""
+        symbols, score, never = list(word), self.scores.get, float("inf")
+        agenda = [score(word[i:i + 2], never) for i in range(len(word) - 1)]
+        while agenda and (best := min(agenda)) != never:
+            i = agenda.index(best)
+            symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
+            del agenda[i]
+            if i < len(agenda):
+                agenda[i] = score(symbols[i] + symbols[i + 1], never)
+            if i:
+                agenda[i - 1] = score(symbols[i - 1] + symbols[i], never)
+        return symbols
+
     def word_ids(self, word: str) -> list[int]:
         ids = []
         for piece in self.merged(word):
