@@ -21,7 +21,7 @@ from signalyard.llm.arrays import mixed, per_batch, raw_bytes
 
 BITS = 14           # strings are hashed to 2**BITS flags
 PIECE = 2048        # bytes per scored piece of a text
-PER_LANGUAGE = 800  # texts per language to learn from, at most on average
+PER_LANGUAGE = 500  # texts per language to learn from, at most on average
 LANDMARKS = 48      # landmark pieces per language
 RIDGE = 1e-2
 
@@ -51,21 +51,24 @@ def scaled(present: np.ndarray) -> np.ndarray:
 def fit(texts: list[str], langs: list[str]) -> tuple[list[str], np.ndarray]:
     """The languages in code-point order and the weights (flags x languages)."""
     names = sorted(set(langs))
-    rows = [(piece, names.index(lang)) for text, lang in zip(texts, langs)
-            for piece in flags(raw_bytes(text))]
-    x, own = scaled(np.array([r[0] for r in rows])), np.array([r[1] for r in rows])
+    rows = [(np.flatnonzero(piece).astype(np.uint16), names.index(lang))
+            for text, lang in zip(texts, langs) for piece in flags(raw_bytes(text))]
+    own = np.array([r[1] for r in rows])
     rng = np.random.default_rng(3)
     marks = np.concatenate([rng.permutation(np.flatnonzero(own == k))[:LANDMARKS]
                             for k in range(len(names))])
-    landmarks = x[marks]
-    values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
+    landmarks = np.zeros((1 << BITS, len(marks)), np.float32)
+    for column, mark in enumerate(marks):
+        landmarks[rows[mark][0], column] = 1 / np.sqrt(len(rows[mark][0]))
+    values, vectors = np.linalg.eigh((landmarks.T @ landmarks).astype(np.float64))
     root = vectors / np.sqrt(np.maximum(values, 1e-6)) @ vectors.T
-    space = (x @ landmarks.T) @ root
+    kernel = np.array([landmarks[present].sum(0) / np.sqrt(len(present)) for present, _ in rows])
+    space = kernel @ root
     goal = np.where(own[:, None] == np.arange(len(names)), 1.0, -1.0)
     share = (1 / np.bincount(own, minlength=len(names)))[own][:, None]  # languages weigh alike
     ridge = RIDGE * np.eye(space.shape[1])
     solved = np.linalg.solve((space * share).T @ space + ridge, (space * share).T @ goal)
-    return names, (landmarks.T @ (root @ solved)).astype(np.float32)
+    return names, (landmarks @ (root @ solved)).astype(np.float32)
 
 
 def labelled_sample(docs: DataFrame) -> tuple[list[str], list[str]]:

@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Iterable, Iterator
+import struct
+from collections.abc import Callable, Iterable, Iterator
+from itertools import repeat
+from operator import add
 from pathlib import Path
 
 import numpy as np
@@ -19,12 +22,31 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
+NEVER = float("inf")
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 KEPT_WORDS = 600_000
 SHORT = 40          # characters; a short word's agenda is a plain list
 
 
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class KnownWords(dict):
+    """Packed ids by word. A word that is not known yet is encoded when it is
+    asked for and noted as ``fresh``."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self.encode, self.fresh = encode, []
+
+    def __missing__(self, word: str) -> bytes:
+        self.fresh.append(word)
+        ids = self[word] = packed(self.encode(word))
+        return ids
+
+
 class PieceEncoder:
     """Encodes texts with the vocabulary of one model file's bytes."""
 
@@ -35,17 +57,16 @@ class PieceEncoder:
                                          or lib.is_unused(i))]
         self.ids = {lib.id_to_piece(i): i for i in normal}
         self.scores = {piece: -lib.get_score(i) for piece, i in self.ids.items()}
+        self.first_scores = {piece: s for piece, s in self.scores.items() if len(piece) == 2}
         self.bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("the vocabulary has pieces of more than one word")
         if lib.unk_id() in self.bytes:
             raise ValueError("the vocabulary has no pieces for single bytes")
-        self.words: dict[str, bytes] = {}
+        self.words = KnownWords(self.word_ids)
 
     def merged(self, word: str) -> list[str]:
         """The pieces of one word."""
-        if len(word) <= SHORT:
-            return self.merged_short(word)
         symbols: list[str] = list(word)
         after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
         scores, agenda = self.scores, []
@@ -76,49 +97,45 @@ class PieceEncoder:
     def merged_short(self, word: str) -> list[str]:
         """As ``merged``. The agenda has the score of each adjacent pair in
         place, and the first of the best is taken."""
-        symbols, score, never = list(word), self.scores.get, float("inf")
-        agenda = [score(word[i:i + 2], never) for i in range(len(word) - 1)]
-        while agenda and (best := min(agenda)) != never:
+        symbols, score = list(word), self.scores.get
+        agenda = list(map(self.first_scores.get, map(add, word, word[1:]), repeat(NEVER)))
+        while agenda and (best := min(agenda)) != NEVER:
             i = agenda.index(best)
-            symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
-            del agenda[i]
+            symbols[i] = pair = symbols[i] + symbols[i + 1]
+            del symbols[i + 1], agenda[i]
             if i < len(agenda):
-                agenda[i] = score(symbols[i] + symbols[i + 1], never)
+                agenda[i] = score(pair + symbols[i + 1], NEVER)
             if i:
-                agenda[i - 1] = score(symbols[i - 1] + symbols[i], never)
+                agenda[i - 1] = score(symbols[i - 1] + pair, NEVER)
         return symbols
 
     def word_ids(self, word: str) -> list[int]:
-        ids = []
-        for piece in self.merged(word):
-            known = self.ids.get(piece)
-            ids += [known] if known is not None else [self.bytes[b] for b in piece.encode()]
-        return ids
-
-    def learn(self, words: set[str]) -> None:
-        """Encode words that are not kept yet and check them."""
-        if len(self.words) + len(words) > KEPT_WORDS:
-            self.words.clear()
-        fresh = [w for w in words if w not in self.words]
-        own = [self.word_ids(w) for w in fresh]
-        # The library puts a space before a text, which the word already has.
-        asked = self.library.encode([w[1:] for w in fresh], num_threads=1)
-        for word, ids, theirs in zip(fresh, own, asked):
-            if ids != theirs and word != SPACE:
-                raise ValueError(f"{word!r} encodes to {ids}, the library gives {theirs}")
-            self.words[word] = np.array(ids, "<u4").tobytes()
+        pieces = self.merged_short(word) if len(word) <= SHORT else self.merged(word)
+        try:
+            return list(map(self.ids.__getitem__, pieces))
+        except KeyError:  # characters that are no pieces are spelt in bytes
+            return [i for piece in pieces for i in (
+                [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()])]
+
+    def check(self) -> None:
+        """Compare the words encoded since the last check with the library."""
+        fresh, self.words.fresh = self.words.fresh, []
+        # The library puts a space before a text, which a word already has.
+        asked = self.library.encode([w.replace(SPACE, " ")[1:] for w in fresh], num_threads=1)
+        for word, theirs in zip(fresh, asked):
+            if word != SPACE and self.words[word] != packed(theirs):
+                raise ValueError(f"{word!r} does not encode to {theirs}, as in the library")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids with begin and end, as little-endian 32-bit integers."""
-        begin, end = (np.array([i], "<u4").tobytes()
-                      for i in (self.library.bos_id(), self.library.eos_id()))
+        begin, end = packed([self.library.bos_id()]), packed([self.library.eos_id()])
+        if len(self.words) > KEPT_WORDS:
+            self.words.clear()
         out = []
         for text in texts:
             words = WORD.findall(self.library.normalize(text))
-            fresh = set(words).difference(self.words)
-            if fresh:
-                self.learn(set(words) if len(self.words) + len(fresh) > KEPT_WORDS else fresh)
             out.append(begin + b"".join(map(self.words.__getitem__, words)) + end)
+        self.check()
         return out
 
     def decode(self, ids: list[bytes]) -> list[str]:
