@@ -80,33 +80,28 @@ def route_questions(turns: DataFrame, master: DataFrame,
     return tick.unionByName(top).distinct()
 
 
-def ticker_facts(changes: DataFrame, narratives: DataFrame, names: DataFrame,
-                 cut: int = 300) -> DataFrame:
-    """Fact lines per ticker (tag, ord, line): its latest close and change,
-    and its newest filing narrative with three fields cut to ``cut``."""
+def ticker_facts(changes: DataFrame, narratives: DataFrame, names: DataFrame) -> DataFrame:
+    """Facts per ticker (tag, ord, line): the last close with its change, and
+    everything that its newest filing summary says."""
+    day = lambda c: F.coalesce(F.date_format(c, "d MMMM yyyy"), F.lit("an unknown day"))
+    said = lambda c: F.coalesce(F.nullif(F.trim(F.col(c)), F.lit("")), F.lit("nothing stated"))
     price = changes.join(names.select("ticker", "company_name"), "ticker", "left").select(
         F.col("ticker").alias("tag"), F.lit(0).alias("ord"),
-        F.concat(F.coalesce(F.trim("company_name"), F.col("ticker")), F.lit(" ("), F.col("ticker"),
-                 F.lit(") latest close: $"), fmt_num("close_price", 2), F.lit(" on "),
-                 F.date_format("date", "yyyy-MM-dd"), F.lit(", daily change: "),
-                 fmt_signed("change_pct", 2), F.lit("%")).alias("line"))
+        F.concat(F.lit("["), F.col("ticker"), F.lit("] "),
+                 F.coalesce(F.trim("company_name"), F.col("ticker")), F.lit(" closed at "),
+                 fmt_num("close_price", 2), F.lit(" dollars on "), day("date"),
+                 F.lit(", a move of "), fmt_signed("change_pct", 2),
+                 F.lit(" percent from the close before")).alias("line"))
     w = Window.partitionBy("ticker").orderBy(F.col("filing_date").desc_nulls_last(),
                                              F.col("accession_number").desc())
     newest = narratives.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
-
-    def part(c: str) -> Column:
-        return F.substring(F.coalesce(F.col(c), F.lit("")), 1, cut)
-
     filing = newest.select(
         F.col("ticker").alias("tag"), F.lit(1).alias("ord"),
-        F.concat(F.col("ticker"), F.lit(" latest "), F.coalesce("form_type", F.lit("filing")),
-                 F.lit(" filed "), F.coalesce(F.date_format("filing_date", "yyyy-MM-dd"), F.lit("n/a")),
-                 F.lit(" (tone: "),
-                 F.when(F.coalesce(F.col("management_tone"), F.lit("")) == "", F.lit("n/a"))
-                  .otherwise(F.col("management_tone")),
-                 F.lit(").\n  Revenue: "), part("revenue_narrative"),
-                 F.lit("\n  Guidance: "), part("guidance_narrative"),
-                 F.lit("\n  Risk: "), part("risk_narrative")).alias("line"))
+        F.concat(F.lit("["), F.col("ticker"), F.lit("] "), F.coalesce("form_type", F.lit("report")),
+                 F.lit(" of "), day("filing_date"), F.lit("; management sounds "),
+                 said("management_tone"), F.lit("; revenue: "), said("revenue_narrative"),
+                 F.lit("; guidance: "), said("guidance_narrative"), F.lit("; risks: "),
+                 said("risk_narrative")).alias("line"))
     return price.unionByName(filing).withColumn("kind", F.lit("ticker"))
 
 
@@ -124,47 +119,39 @@ def question_context(routes: DataFrame, facts: DataFrame) -> DataFrame:
                     F.size("__ls").alias("facts"))
 
 
-# Audience preambles of the assistant, by level.
+# How to answer each kind of reader.
 PREAMBLES = {
-    "beginner": ("You are a friendly guide explaining markets to someone new to investing. "
-                 "Use plain words and short sentences, and never give investment advice."),
-    "intermediate": ("You are a market analyst assistant. Explain signals and macro data "
-                     "clearly with specific numbers, and never give investment advice."),
-    "expert": ("You are a quantitative analyst. Be precise and concise, cite the figures "
-               "given, and never give investment advice."),
+    "beginner": "Explain every term. Keep to everyday words and one idea per sentence.",
+    "intermediate": "Name the figures behind each statement and say what moved them.",
+    "expert": "State figures, dates and spreads only; skip definitions.",
 }
+GROUND_RULE = "Rely on the facts listed below and say so when they do not settle the question."
 HISTORY_TURNS = 6
-HISTORY_CHARS = 300
 
 
 def chat_prompts(turns: DataFrame, contexts: DataFrame, level: str = "intermediate") -> DataFrame:
-    """One prompt per user question: the audience preamble, the last six
-    messages (the question included) cut to 300 characters each, the
-    question and its market context. The history window is a per-
-    conversation frame of six rows."""
+    """One prompt per user question: how to answer, the facts for the
+    question, and the last six messages in full, the question last. The
+    history is a per-conversation frame of six rows."""
     msgs = turns.where(F.col("role").isin("user", "assistant"))
     w = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(-(HISTORY_TURNS - 1), 0)
-    speaker = F.when(F.col("role") == "user", F.lit("User")).otherwise(F.lit("Assistant"))
-    line = F.concat(speaker, F.lit(": "), F.substring("text", 1, HISTORY_CHARS))
+    line = F.concat(F.lit("<"), F.col("role"), F.lit("> "), F.coalesce("text", F.lit("")))
     hist = msgs.withColumn("__h", F.collect_list(F.struct("turn", line.alias("l"))).over(w))
     qs = hist.where(F.col("role") == "user").join(contexts.select("conv_id", "turn", "context"),
                                                   ["conv_id", "turn"], "left")
     history = F.array_join(F.transform(F.array_sort("__h"), lambda s: s["l"]), "\n")
-    question = F.when(F.coalesce(F.col("context"), F.lit("")) != "",
-                      F.concat(F.col("text"), F.lit("\n\nRelevant market data:\n"), F.col("context"))
-                      ).otherwise(F.col("text"))
-    prompt = F.concat(F.lit(PREAMBLES[level]), F.lit("\n\nRecent conversation:\n"), history,
-                      F.lit("\n\nQuestion: "), question)
+    facts = F.coalesce(F.nullif(F.col("context"), F.lit("")), F.lit("(none)"))
+    prompt = F.concat_ws("\n", F.lit(PREAMBLES[level]), F.lit(GROUND_RULE), F.lit("FACTS"), facts,
+                         F.lit("DIALOGUE"), history)
     return qs.select("conv_id", "turn", F.lit(level).alias("level"), prompt.alias("prompt"))
 
 
+# Briefings: how many signals each takes and what to write from them.
 BRIEFINGS = {
-    "news": (6, "You are a concise financial news writer. Based on these market signals, write "
-                "4-5 brief news-style bullet points, one sentence each with specific numbers, "
-                "each on its own line starting with '- '. Do not give investment advice."),
-    "story": (3, "You are a friendly market storyteller writing for someone with no finance "
-                 "background. Based on the signals below, write one short paragraph explaining "
-                 "what is happening in the market. No jargon, no investment advice."),
+    "news": (6, "Turn each dated item into a headline of at most fifteen words that keeps its "
+                "figure. Order them by size of the move."),
+    "story": (3, "Connect the dated items in three sentences that a reader without market "
+                 "knowledge can follow. Mention each item once."),
 }
 
 
@@ -186,4 +173,4 @@ def signal_briefings(feed: DataFrame, kinds: Mapping[str, tuple[int, str]] = BRI
         F.array_sort(F.collect_list(F.struct("rank", "bullet"))).alias("__b"))
     bullets = F.array_join(F.transform("__b", lambda s: s["bullet"]), "\n")
     return g.select("kind", F.size("__b").alias("signals"),
-                    F.concat(F.col("instruction"), F.lit("\n\nSignals:\n"), bullets).alias("prompt"))
+                    F.concat(F.col("instruction"), F.lit("\n\n"), bullets).alias("prompt"))

@@ -179,7 +179,7 @@ def signal_yield_curve(flips: DataFrame) -> DataFrame:
         F.when(start, F.lit("The yield curve inverted")).otherwise(
             F.lit("The yield curve stopped being inverted")),
         F.lit("; the 10-year spread over the policy rate is "),
-        fmt_signed(F.col("curve_spread") * 100, 2), F.lit(" bps."))
+        fmt_signed(F.col("curve_spread") * 100, 2), F.lit(" percentage points."))
     return _feed(flips, "YIELD_CURVE", F.lit("TREASURY_SPREAD"),
                  F.round(F.col("curve_spread") * 100, 2),
                  F.when(start, F.lit(4.0)).otherwise(F.lit(3.0)), summary)

@@ -34,8 +34,8 @@ MACRO_SERIES = (
 )
 
 
-def ohlcv_pivot(long_prices: DataFrame,
-                tickers: Iterable[str] | DataFrame | None = None) -> DataFrame:
+def ohlcv_pivot(long_prices: DataFrame, tickers: Iterable[str] | DataFrame | None = None,
+                only: str | None = None) -> DataFrame:
     """One OHLCV row per (ticker, date) from the long vendor price table.
 
     Each column is the largest non-NULL value of its variable for the key,
@@ -45,14 +45,21 @@ def ohlcv_pivot(long_prices: DataFrame,
     per-ticker window over the panel (returns, volatility, RSI, averages,
     drawdown) reuse that partitioning, so the whole indicator plan shuffles
     once. A ticker's daily rows are bounded by the calendar.
+
+    ``only`` names one column for jobs that need no other: the panel then has
+    that column alone and the dates on which it has a value, and only these
+    rows leave the scan.
     """
-    rows = long_prices.where(F.col("variable").isin(list(OHLCV_VARIABLES)))
+    wanted = {v: name for v, name in OHLCV_VARIABLES.items() if only in (None, name)}
+    rows = long_prices.where(F.col("variable").isin(list(wanted)))
+    if only is not None:
+        rows = rows.where(F.col("value").isNotNull())
     if isinstance(tickers, DataFrame):
         rows = rows.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
     elif tickers is not None:
         rows = rows.where(F.col("ticker").isin(list(tickers)))
     aggs = [F.max(F.when(F.col("variable") == v, F.col("value"))).alias(name)
-            for v, name in OHLCV_VARIABLES.items()]
+            for v, name in wanted.items()]
     return rows.repartition("ticker").groupBy("ticker", "date").agg(*aggs)
 
 
@@ -60,43 +67,33 @@ def _years_back(as_of: dt.date, years: int) -> F.Column:
     return F.add_months(F.lit(as_of), -12 * years)
 
 
-def select_series(rows: DataFrame, name: str, variable: str, divisor: float = 1.0,
-                  years: int | None = None, keep_nulls: bool = True,
-                  geo: str | None = US, as_of: dt.date | None = None) -> DataFrame:
-    """One staged series (series, date, value) from the long macro table.
-
-    Current vintages only; optional geography, value divisor, NULL filter and
-    a look-back window ``[as_of - years, as_of]``.
-    """
-    cond = (F.col("variable") == variable) & F.col("effective_end").isNull()
-    if geo is not None:
-        cond &= F.col("geo_id") == geo
-    if not keep_nulls:
-        cond &= F.col("value").isNotNull()
-    if years is not None:
-        if as_of is None:
-            raise ValueError("a look-back needs as_of")
-        cond &= (F.col("date") >= _years_back(as_of, years)) & (F.col("date") <= F.lit(as_of))
-    return rows.where(cond).select(
-        F.lit(name).alias("series"), "date",
-        (F.col("value") / F.lit(divisor)).alias("value"), "ingested_at")
-
-
 def stage_macro_series(rows: DataFrame, as_of: dt.date,
                        series: Sequence[tuple] = MACRO_SERIES) -> DataFrame:
     """All staged national series in one long frame (series, date, value).
 
-    One scan feeds every series; a repeated (series, date) keeps the latest
-    ingested row, ties by the greater value. The rows are partitioned by
-    series once: the de-duplication and every per-series window downstream
-    (changes, growth, events) reuse that partitioning instead of shuffling
-    again. National series are few and bounded by the calendar.
+    Current vintages only; each series has its value divisor, NULL rule,
+    geography and look-back window ``[as_of - years, as_of]``. One scan gives
+    every series: a row is matched with the series that it belongs to. A
+    repeated (series, date) keeps the latest ingested row, ties by the greater
+    value. The rows are partitioned by series once: the de-duplication and
+    every per-series window downstream reuse that partitioning. National
+    series are few and bounded by the calendar.
     """
-    parts = [select_series(rows, name, variable, divisor, years, keep, geo, as_of)
-             for name, variable, divisor, years, keep, geo in series]
-    staged = parts[0]
-    for p in parts[1:]:
-        staged = staged.unionByName(p)
+    def member(name, variable, divisor, years, keep_nulls, geo) -> F.Column:
+        cond = F.col("variable") == variable
+        if geo is not None:
+            cond &= F.col("geo_id") == geo
+        if not keep_nulls:
+            cond &= F.col("value").isNotNull()
+        if years is not None:
+            cond &= (F.col("date") >= _years_back(as_of, years)) & (F.col("date") <= F.lit(as_of))
+        return F.when(cond, F.struct(F.lit(name).alias("series"),
+                                     (F.col("value") / F.lit(divisor)).alias("value")))
+
+    current = rows.where(F.col("variable").isin([s[1] for s in series])
+                         & F.col("effective_end").isNull())
+    staged = current.select("date", "ingested_at", F.inline(F.filter(
+        F.array(*[member(*s) for s in series]), lambda s: s.isNotNull())))
     best = latest_per_key(staged.repartition("series"), ["series", "date"],
                           ["ingested_at", "value"])
     return best.select("series", "date", "value")
@@ -145,12 +142,14 @@ def catalog_search(rows: DataFrame, term: str) -> DataFrame:
                 .select("variable", "series_title").distinct())
 
 
-def current_geographies(geos: DataFrame, level: str, names: Iterable[str]) -> DataFrame:
-    """Distinct current (geo_id, geo_name) at one level within a name list."""
-    return (geos.where(F.col("_effective_end_timestamp").isNull()
-                       & (F.col("level") == level)
-                       & F.col("geo_name").isin(list(names)))
-                .select("geo_id", "geo_name").distinct())
+def current_geographies(places: DataFrame, level: str = "State",
+                        names: Iterable[str] | None = None) -> DataFrame:
+    """Distinct current (geo_id, geo_name) of the places at one level,
+    optionally only those with a name in ``names``."""
+    rows = places.where(F.col("effective_end").isNull() & (F.col("level") == level))
+    if names is not None:
+        rows = rows.where(F.col("geo_name").isin(list(names)))
+    return rows.select("geo_id", "geo_name").distinct()
 
 
 # Report form types whose text is kept for reading.

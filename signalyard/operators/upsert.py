@@ -11,12 +11,12 @@ combine map-side; no join is needed. Replaying a batch gives the same table.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from signalyard.functions.columns import latest_per_key
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str],
@@ -103,18 +103,15 @@ def upsert_filings(target: DataFrame, filings: DataFrame) -> DataFrame:
 
 
 def upsert_chunks(target: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Chunks keyed (accession, section, chunk_ix). Surplus old chunks of a
-    section that got shorter are kept, as the store has always done."""
-    return upsert(target, chunks, ("accession_number", "section", "chunk_ix"), ("ingested_at",))
+    """Chunks keyed (accession, section, chunk_ix). A filing that comes again
+    brings all of its text, so what is stored of it goes in the same write."""
+    return target.join(chunks.select("accession_number").distinct(), "accession_number",
+                       "left_anti").select(*target.columns).unionByName(chunks)
 
 
-def upsert_summaries(target: DataFrame, summaries: DataFrame, tone_chars: int = 32) -> DataFrame:
-    """Summaries keyed by accession; tone cut to ``tone_chars`` and a
-    missing tone stored as ''."""
-    rows = summaries.withColumn(
-        "management_tone",
-        F.coalesce(F.substring("management_tone", 1, tone_chars), F.lit("")))
-    return upsert(target, rows, ("accession_number",), ("summarized_at",))
+def upsert_summaries(target: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Summaries keyed by accession number; a new summary replaces the old."""
+    return upsert(target, summaries, ("accession_number",))
 
 
 def upsert_sectors(target: DataFrame, seed: DataFrame) -> DataFrame:
@@ -191,13 +188,29 @@ def write_table(df: DataFrame, path: str, keys: Sequence[str] = ()) -> DataFrame
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_table(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, int]:
+    """The newest version of the table at ``path`` and its number; an empty
+    table and 0 before the first write."""
+    columns = StructType([*schema.fields, StructField("version", IntegerType())])
+    try:
+        versions = spark.read.schema(columns).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema), 0
+    newest = versions.agg(F.max("version")).first()[0] or 0
+    return versions.where(F.col("version") == newest).drop("version"), newest
+
+
+def merge_into(path: str, updates: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame],
+               keys: Sequence[str]) -> DataFrame:
+    """Merge ``updates`` into the stored table at ``path`` with ``merge``
+    (stored, updates) and return the new version. The old version stays for
+    readers that still use it."""
+    current, version = stored_table(updates.sparkSession, path, updates.schema)
+    return write_table(merge(current, updates), f"{path}/version={version + 1}", keys)
+
+
 def publish_views(relations: Mapping[str, DataFrame]) -> None:
     """Expose relations by name for parameterised SQL
     (``spark.sql("... WHERE date >= :d", args={"d": ...})``)."""
     for name, df in relations.items():
         df.createOrReplaceTempView(name)
-
-
-def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Re-exported helper: one row per key, greatest by ``order``."""
-    return latest_per_key(df, keys, order)

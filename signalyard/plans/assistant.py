@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions.columns import fmt_num, fmt_signed, ranked_limit, top_n_per_key
@@ -17,42 +17,45 @@ from signalyard.operators import prices as P
 from signalyard.plans.common import AS_OF
 from signalyard.plans.feed import SignalBuild
 
-# Staged series shown as one fact line per topic: (topic, label, scale, unit).
+# Staged series shown as one fact line per topic: topic, what it is, scale,
+# unit, and whether its change is told in percent of the value before.
 SERIES_FACTS = {
-    "fed_funds": ("rates", "Latest Fed Funds Rate", 100.0, "%"),
-    "cpi": ("cpi", "Latest CPI index", 1.0, ""),
-    "gdp": ("gdp", "Latest real GDP (billions)", 1.0, ""),
-    "housing": ("housing", "Latest housing starts (thousands)", 1.0, ""),
-    "sentiment": ("sentiment", "Latest consumer sentiment index", 1.0, ""),
-    "breakeven": ("breakeven", "Latest 10-year breakeven inflation", 100.0, "%"),
+    "fed_funds": ("rates", "policy rate", 100.0, " percent", False),
+    "cpi": ("cpi", "consumer price index", 1.0, "", True),
+    "gdp": ("gdp", "real output in billions", 1.0, "", True),
+    "housing": ("housing", "housing starts in thousands", 1.0, "", True),
+    "sentiment": ("sentiment", "consumer sentiment", 1.0, "", False),
+    "breakeven": ("breakeven", "expected inflation over ten years", 100.0, " percent", False),
 }
 
 
 def topic_facts(b: SignalBuild) -> DataFrame:
     """Fact lines per topic (kind 'topic', tag, ord, line); each topic has a
-    handful of lines, so the table is small and broadcast to questions."""
-    latest = top_n_per_key(b.staged.where(F.col("value").isNotNull()), ["series"],
-                           [F.col("date").desc()], 1)
-    mapping = F.create_map(*[x for k, (topic, *_rest) in SERIES_FACTS.items()
-                             for x in (F.lit(k), F.lit(topic))])
-    label = F.create_map(*[x for k, (_t, lab, _s, _u) in SERIES_FACTS.items()
-                           for x in (F.lit(k), F.lit(lab))])
-    scale = F.create_map(*[x for k, (_t, _l, sc, _u) in SERIES_FACTS.items()
-                           for x in (F.lit(k), F.lit(sc))])
-    unit = F.create_map(*[x for k, (_t, _l, _s, u) in SERIES_FACTS.items()
-                          for x in (F.lit(k), F.lit(u))])
-    series = latest.where(mapping[F.col("series")].isNotNull()).select(
-        mapping[F.col("series")].alias("tag"), F.lit(0).alias("ord"),
-        F.concat(label[F.col("series")], F.lit(": "),
-                 fmt_num(F.col("value") * scale[F.col("series")], 2), unit[F.col("series")],
-                 F.lit(" as of "), F.date_format("date", "yyyy-MM-dd")).alias("line"))
+    handful of lines, so the table is small and broadcast to questions. Levels
+    come with their change from the observation before."""
+    known = b.staged.where(F.col("value").isNotNull() & F.col("series").isin(list(SERIES_FACTS)))
+    before = F.lag("value").over(Window.partitionBy("series").orderBy("date"))
+    latest = top_n_per_key(known.withColumn("before", before), ["series"], [F.col("date").desc()], 1)
+
+    def fact(position: int) -> Column:
+        return F.create_map(*[F.lit(x) for k, spec in SERIES_FACTS.items()
+                              for x in (k, spec[position])])[F.col("series")]
+
+    level, last = F.col("value") * fact(2), F.col("before") * fact(2)
+    change = F.when(fact(4), F.try_divide(level - last, last) * 100).otherwise(level - last)
+    series = latest.select(
+        fact(0).alias("tag"), F.lit(0).alias("ord"),
+        F.concat(F.lit("["), fact(0), F.lit("] "), fact(1), F.lit(" stood at "), fmt_num(level, 2),
+                 fact(3), F.lit(" on "), F.date_format("date", "d MMMM yyyy"), F.lit(", change "),
+                 fmt_signed(change, 2), F.when(fact(4), F.lit(" percent")).otherwise(F.lit(" points"))
+                 ).alias("line"))
     order = [F.col("date").desc(), F.abs("salience_score").desc(), F.col("signal_type"),
              F.col("entity"), F.col("summary")]
     top = ranked_limit(b.feed, order, 5)
     signals = top.select(F.lit("signals").alias("tag"), F.col("rank").alias("ord"),
                          F.concat(F.lit("- "), F.date_format("date", "yyyy-MM-dd"), F.lit(": "),
                                   F.col("summary")).alias("line"))
-    vol = T.top_volatility(P.rolling_volatility(P.daily_returns(b.panel)), 5).select(
+    vol = T.top_volatility(P.rolling_volatility(P.daily_returns(b.closes)), 5).select(
         F.lit("volatility").alias("tag"), F.col("rank").alias("ord"),
         F.concat(F.col("ticker"), F.lit(" 20-day volatility "),
                  fmt_num(F.col("volatility_20d") * 100, 2), F.lit("% on "),
@@ -62,7 +65,7 @@ def topic_facts(b: SignalBuild) -> DataFrame:
         F.concat(F.lit("Yield curve on "), F.date_format("date", "yyyy-MM-dd"),
                  F.lit(": 10-year "), fmt_num(F.col("treasury_10y") * 100, 2),
                  F.lit("%, policy rate "), fmt_num(F.col("fed_funds_rate") * 100, 2),
-                 F.lit("%, spread "), fmt_signed(F.col("curve_spread") * 100, 2), F.lit(" bps"),
+                 F.lit("%, spread "), fmt_signed(F.col("curve_spread") * 100, 2), F.lit(" points"),
                  F.when(F.col("is_inverted"), F.lit(" (INVERTED)")).otherwise(F.lit("")))
          .alias("line"))
     return (series.unionByName(signals).unionByName(vol).unionByName(curve)
@@ -74,7 +77,7 @@ def _routes(b: SignalBuild) -> DataFrame:
 
 
 def _contexts(b: SignalBuild) -> DataFrame:
-    facts = C.ticker_facts(T.latest_price_change(b.panel), b.narratives,
+    facts = C.ticker_facts(T.latest_price_change(b.closes), b.narratives,
                            b.table("ticker_master")).unionByName(topic_facts(b))
     return C.question_context(_routes(b), facts)
 
@@ -94,7 +97,7 @@ def chat_prompts(spark: SparkSession, data_dir: str, level: str = "intermediate"
     b = SignalBuild(spark, data_dir)
     turns = b.table("chat_turns")
     routes = C.route_questions(turns, b.table("ticker_master"))
-    facts = C.ticker_facts(T.latest_price_change(b.panel), b.narratives,
+    facts = C.ticker_facts(T.latest_price_change(b.closes), b.narratives,
                            b.table("ticker_master")).unionByName(topic_facts(b))
     return C.chat_prompts(turns, C.question_context(routes, facts), level)
 

@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.functions.columns import latest_per_key
 from signalyard.operators import documents as D
+from signalyard.plans.ingest import newest_pages
 from signalyard.sources.tables import read_table
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = read_table(spark, data_dir, "filing_pages")
-    good = pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
-    return latest_per_key(good.select("accession_number", "url", "fetched_at", "html"),
-                          ["accession_number"], ["fetched_at"])
+    return newest_pages(read_table(spark, data_dir, "filing_pages"))
 
 
 def pending_text(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:

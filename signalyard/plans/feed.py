@@ -36,9 +36,14 @@ class SignalBuild:
     def panel(self) -> DataFrame:
         return S.ohlcv_pivot(self.table("vendor_prices"))
 
+    @cached_property
+    def closes(self) -> DataFrame:
+        """Closes alone, for jobs that read no other price."""
+        return S.ohlcv_pivot(self.table("vendor_prices"), only="close_price")
+
     @cached_property
     def scores(self) -> DataFrame:
-        return P.anomaly_scores(P.rolling_volatility(P.daily_returns(self.panel)))
+        return P.anomaly_scores(P.rolling_volatility(P.daily_returns(self.closes)))
 
     @cached_property
     def indicators(self) -> DataFrame:

@@ -1,14 +1,16 @@
 """Ingest jobs: land raw inputs into keyed tables under the checkpoint folder.
 
-Each job reads raw tables of a data folder, does its keyed write into a
-fresh run folder under ``spark.checkpoint.dir`` and returns the written
-table read back (which also cuts the lineage).
+Each job reads raw tables of a data folder, merges them into its stored table
+and returns the table's new version read back. ``store`` names the folder of
+the stored tables, so that runs build on each other; without it a job starts
+from an empty table in a fresh folder under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,34 +30,35 @@ PRICE_COLUMNS = ("ticker", "date", "source", "open_price", "high_price", "low_pr
                  "close_price", "volume", "query_id", "ingested_at")
 
 
-def quote_ingest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_in(spark: SparkSession, store: str | None, name: str) -> str:
+    return f"{store.rstrip('/')}/{name}" if store else scratch_path(spark, name)
+
+
+def quote_ingest_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Fold every landed quote into the keyed prices table (last write per
     (ticker, date, source) wins) and write it."""
     quotes = read_table(spark, data_dir, "daily_quotes").select(*PRICE_COLUMNS)
-    merged = W.upsert_prices(W.empty_like(spark, quotes), quotes)
-    return W.write_table(merged, scratch_path(spark, "prices"), ("ticker", "date", "source"))
+    return W.merge_into(table_in(spark, store, "prices"), quotes, W.upsert_prices, W.PRICE_KEYS)
 
 
-def fred_observation_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def fred_observation_ingest(spark: SparkSession, data_dir: str,
+                            store: str | None = None) -> DataFrame:
     """Parse observation payloads, quarantine unusable fetches, and upsert
     the keyed observation rows."""
     payloads = read_table(spark, data_dir, "obs_payloads")
     errors = W.quarantine_rows(SO.unusable_payloads(payloads), "series_id", "fetch_observations",
                                "http_status", "body", "requested_at")
-    W.append_errors(errors, scratch_path(spark, "ingest_errors"))
-    rows = SO.observations_parse(payloads)
-    target = spark.createDataFrame([], rows.schema)
-    merged = W.upsert_observations(target, rows)
-    table = W.write_table(merged, scratch_path(spark, "observations"),
-                          ("variable", "geo_id", "date"))
+    W.append_errors(errors, table_in(spark, store, "ingest_errors"))
+    table = W.merge_into(table_in(spark, store, "observations"), SO.observations_parse(payloads),
+                         W.upsert_observations, ("variable", "geo_id", "date"))
     return table.select("variable", "series_id", "geo_id", "date", "value", "source")
 
 
-def macro_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+def macro_conform(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The four conformed national series, upserted into the raw macro table."""
     rows = SM.macro_conform([read_table(spark, data_dir, "macro_points")])
-    merged = W.upsert_macro(spark.createDataFrame([], rows.schema), rows)
-    return W.write_table(merged, scratch_path(spark, "raw_macro"), ("variable", "geo_id", "date"))
+    return W.merge_into(table_in(spark, store, "raw_macro"), rows, W.upsert_macro,
+                        ("variable", "geo_id", "date"))
 
 
 def run_log_fold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +104,37 @@ def upsert_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.upsert_sectors(spark.createDataFrame([], seed.schema), seed)
 
 
+def filings_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filing rows of all usable submission lists."""
+    return SF.filings_parse(SF.usable_submissions(read_table(spark, data_dir, "submission_payloads")))
+
+
+def filing_metadata_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Merge the filings of all fetched submission lists into the filings table.
+
+    The latest list wins per filing and refreshes its metadata; when its text
+    was stored stays known. Failed fetches go to the error table."""
+    payloads = read_table(spark, data_dir, "submission_payloads")
+    usable = SF.usable_submissions(payloads)
+    failed = payloads.join(usable.select("payload_id"), "payload_id", "left_anti")
+    W.append_errors(W.quarantine_rows(failed, "cik", "fetch_submissions", "http_status", "body",
+                                      "requested_at"), table_in(spark, store, "ingest_errors"))
+    parsed = SF.filings_parse(usable, keep=("requested_at", "payload_id"))
+    columns = [c for c in parsed.columns if c not in ("requested_at", "payload_id", "pos")]
+    newest = latest_per_key(parsed, ["cik", "accession_number"], ["requested_at", "payload_id", "pos"])
+    rows = newest.select(*columns, F.lit(None).cast("timestamp_ntz").alias("text_ingested_at"))
+    key = ("cik", "accession_number")
+    known = read_table(spark, data_dir, "filings").select(*rows.columns)
+
+    def merge(stored: DataFrame, updates: DataFrame) -> DataFrame:
+        base = W.upsert(known, stored, key, keep_from_target=("text_ingested_at",))
+        return W.upsert(base, updates, key, keep_from_target=("text_ingested_at",))
+
+    table = W.merge_into(table_in(spark, store, "filings"), rows, merge, key)
+    return table.select(*key, "ticker", "company_name", "form_type", "filing_date", "report_date",
+                        "primary_doc_url", "text_ingested_at")
+
+
 def source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, quotes of the best-priority source that delivered."""
     return SQ.source_fallback(read_table(spark, data_dir, "daily_quotes"))
@@ -140,50 +174,85 @@ def encode_quote_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- filings text and summaries ------------------------------------------------
 
 def filing_text_ingest(spark: SparkSession, data_dir: str, now: dt.datetime = NOW,
-                       size: int = 6000) -> DataFrame:
+                       size: int = 6000, store: str | None = None) -> DataFrame:
     """Fetched pages -> cleaned text -> sections -> chunks; chunks upserted
     into the chunk table and the filings stamped. Failed fetches are
     quarantined and the rest continue. Returns the new chunk table."""
     pages = read_table(spark, data_dir, "filing_pages")
-    W.append_errors(W.page_failures(pages), scratch_path(spark, "ingest_errors"))
-    good = pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
-    latest = latest_per_key(good.select("accession_number", "fetched_at", "html"),
-                            ["accession_number"], ["fetched_at"])
-    sections = D.extract_sections(D.html_to_text(latest).select("accession_number", "text"))
+    W.append_errors(W.page_failures(pages), table_in(spark, store, "ingest_errors"))
+    sections = D.extract_sections(D.html_to_text(newest_pages(pages)))
     chunks = D.chunk_sections(sections, size).withColumn(
         "ingested_at", F.lit(now).cast("timestamp_ntz"))
-    stored = read_table(spark, data_dir, "filing_chunks")
-    table = W.write_table(W.upsert_chunks(stored, chunks), scratch_path(spark, "filing_chunks"),
-                          ("accession_number", "section", "chunk_ix"))
-    stamped = W.mark_text_ingested(read_table(spark, data_dir, "filings"), chunks, now)
-    W.write_table(stamped, scratch_path(spark, "filings"), ("cik", "accession_number"))
+    # Written first: pages are parsed once for the table and the stamps.
+    fresh = W.write_table(chunks, scratch_path(spark, "new_chunks"))
+    kept = read_table(spark, data_dir, "filing_chunks")
+    table = W.merge_into(table_in(spark, store, "filing_chunks"), fresh,
+                         lambda stored, new: W.upsert_chunks(W.upsert_chunks(kept, stored), new),
+                         ("accession_number", "section", "chunk_ix"))
+    stamped = W.mark_text_ingested(read_table(spark, data_dir, "filings"), fresh, now)
+    W.write_table(stamped, table_in(spark, store, "stamped_filings"), ("cik", "accession_number"))
     return table
 
 
-def filing_summary_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored model responses parsed into one summary row per filing and
-    upserted into the summaries table."""
-    rows = D.summary_rows(read_table(spark, data_dir, "summary_responses"),
-                          read_table(spark, data_dir, "filings"))
-    merged = W.upsert(spark.createDataFrame([], rows.schema), rows, ("accession_number",))
-    return W.write_table(merged, scratch_path(spark, "summaries"), ("accession_number",))
+def newest_pages(pages: DataFrame) -> DataFrame:
+    """The newest successful fetch of each filing's page. It is chosen by time
+    alone, so that only one page's text per filing is read on."""
+    good = pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
+    best = good.groupBy("accession_number").agg(F.max_by(
+        F.struct("url", "html"), F.struct("fetched_at", F.xxhash64("html"))).alias("p"))
+    return best.select("accession_number", "p.url", "p.html")
+
+
+def _summaries(spark: SparkSession, data_dir: str, store: str, fresh: DataFrame) -> DataFrame:
+    """Keep raw responses, then parse and merge those of the filings they are for."""
+    path = f"{store}/summary_responses"
+    fresh.write.mode("append").parquet(path)
+    raw = spark.read.schema(fresh.schema).parquet(path)
+    return W.merge_into(f"{store}/summaries", D.summary_rows(raw, read_table(spark, data_dir, "filings")),
+                        W.upsert_summaries, ("accession_number",))
+
+
+def _kept_responses(spark: SparkSession, store: str, like: DataFrame) -> DataFrame:
+    try:
+        return spark.read.schema(like.schema).parquet(f"{store}/summary_responses")
+    except AnalysisException:
+        return W.empty_like(spark, like)
+
+
+def filing_summary_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Store the raw model responses that are new, parse them and merge one
+    row per filing into the summaries table. A second run finds nothing new."""
+    store = store or scratch_path(spark, "summary_store")
+    responses = read_table(spark, data_dir, "summary_responses")
+    known = _kept_responses(spark, store, responses)
+    return _summaries(spark, data_dir, store, responses.join(
+        known.select("response_id"), "response_id", "left_anti").select(*responses.columns))
 
 
 def summarize_filings(spark: SparkSession, data_dir: str, complete: D.Completion | None = None,
-                      model: str = "extractive-v1", now: dt.datetime = NOW) -> DataFrame:
+                      model: str = "extractive-v1", now: dt.datetime = NOW,
+                      store: str | None = None) -> DataFrame:
     """Incremental batch inference: every filing with text and no summary
-    gets one completion of its prompt; responses are written before they are
-    parsed, then parsed into summary rows. Re-running finds nothing pending
-    once the new responses are part of the response table."""
+    gets one completion of its prompt. Responses are stored before they are
+    parsed, failed completions go to the error table and are asked again in
+    the next run. Returns the summaries of this run's filings."""
+    store = store or scratch_path(spark, "summary_store")
     filings = read_table(spark, data_dir, "filings")
     responses = read_table(spark, data_dir, "summary_responses")
-    pending = D.pending_summaries(filings, responses, limit=None).select("accession_number")
+    known = responses.unionByName(_kept_responses(spark, store, responses))
+    pending = D.pending_summaries(filings, known, limit=None).select("accession_number")
     chunks = read_table(spark, data_dir, "filing_chunks").join(pending, "accession_number",
                                                                "left_semi")
     prompts = D.summary_prompts(D.reassemble_sections(chunks), filings)
-    new = D.complete_prompts(prompts, complete or D.extractive_completion, model, now)
-    stored = W.write_table(new, scratch_path(spark, "summary_responses"), ("accession_number",))
-    return D.summary_rows(stored, filings)
+    answers = W.write_table(D.complete_prompts(prompts, complete or D.extractive_completion, model,
+                                               now), scratch_path(spark, "completions"))
+    failed = answers.where("error_msg is not null").withColumn("status", F.lit(None).cast("int"))
+    W.append_errors(W.quarantine_rows(failed, "accession_number", "complete", "status",
+                                      "response_text", "responded_at", F.col("error_msg")),
+                    f"{store}/ingest_errors")
+    fresh = answers.where("error_msg is null").select(*responses.columns)
+    table = _summaries(spark, data_dir, store, fresh)
+    return table.join(fresh.select("accession_number"), "accession_number", "left_semi")
 
 
 # ---------------------------------------------------------------------------

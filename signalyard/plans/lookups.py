@@ -38,7 +38,7 @@ def recent_signals(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -
 
 def price_history(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
     """Latest n closes per ticker."""
-    return T.price_history(SignalBuild(spark, data_dir).panel, n)
+    return T.price_history(SignalBuild(spark, data_dir).closes, n)
 
 
 def anomaly_history(spark: SparkSession, data_dir: str, n: int = 30,
@@ -54,18 +54,18 @@ def macro_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last close per ticker and its change from the one before."""
-    return T.latest_price_change(SignalBuild(spark, data_dir).panel)
+    return T.latest_price_change(SignalBuild(spark, data_dir).closes)
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three best and three worst tickers by latest change."""
-    return T.top_movers(T.latest_price_change(SignalBuild(spark, data_dir).panel))
+    return T.top_movers(T.latest_price_change(SignalBuild(spark, data_dir).closes))
 
 
 def top_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five most recent, most volatile ticker-days."""
     b = SignalBuild(spark, data_dir)
-    return T.top_volatility(P.rolling_volatility(P.daily_returns(b.panel)))
+    return T.top_volatility(P.rolling_volatility(P.daily_returns(b.closes)))
 
 
 def latest_cross_section(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def macro_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_close(spark: SparkSession, data_dir: str, default: float = 100.0) -> DataFrame:
     """Latest close per listed ticker, else a default seed price."""
-    return T.latest_close(ohlcv_pivot(read_table(spark, data_dir, "vendor_prices")),
+    return T.latest_close(ohlcv_pivot(read_table(spark, data_dir, "vendor_prices"), only="close_price"),
                           read_table(spark, data_dir, "ticker_master"), default)
 
 
@@ -111,7 +111,7 @@ def latest_close(spark: SparkSession, data_dir: str, default: float = 100.0) ->
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-date share up, median return and dispersion across tickers."""
-    return A.market_breadth(P.daily_returns(SignalBuild(spark, data_dir).panel)).select(
+    return A.market_breadth(P.daily_returns(SignalBuild(spark, data_dir).closes)).select(
         "date", "metric_id", "value", "interpretation")
 
 
@@ -122,7 +122,7 @@ def macro_spread_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def liquidity_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watchlist volume ratios with an activity reading."""
-    return A.liquidity_metrics(P.volume_baseline(SignalBuild(spark, data_dir).panel))
+    return A.liquidity_metrics(P.volume_baseline(ohlcv_pivot(read_table(spark, data_dir, "vendor_prices"), only="volume")))
 
 
 def term_structure_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +152,7 @@ def tone_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_return(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
     """Percent change over each ticker's latest n closes."""
-    return A.period_return(T.price_history(SignalBuild(spark, data_dir).panel, n))
+    return A.period_return(T.price_history(SignalBuild(spark, data_dir).closes, n))
 
 
 def anomaly_activity(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:

@@ -96,8 +96,10 @@ def latest_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.latest_levels(_points(spark, data_dir))
 
 
-def staged_series(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return stage_macro_series(spark, data_dir, as_of).where(F.col("value").isNotNull())
+def current_geographies(spark: SparkSession, data_dir: str, level: str = "State",
+                        names: list[str] | None = None) -> DataFrame:
+    """Current ids and names of the places at one level."""
+    return S.current_geographies(read_table(spark, data_dir, "geographies"), level, names)
 
 
 # ---------------------------------------------------------------------------

@@ -14,6 +14,11 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return ohlcv_pivot(read_table(spark, data_dir, "vendor_prices"))
 
 
+def closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel's closes alone."""
+    return ohlcv_pivot(read_table(spark, data_dir, "vendor_prices"), only="close_price")
+
+
 def vendor_ohlcv_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One OHLCV row per ticker and date."""
     return panel(spark, data_dir).select(
@@ -22,17 +27,17 @@ def vendor_ohlcv_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close-to-close returns per ticker."""
-    return P.daily_returns(panel(spark, data_dir))
+    return P.daily_returns(closes(spark, data_dir))
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 20-row return mean and sample deviation, current row excluded."""
-    return P.rolling_volatility(P.daily_returns(panel(spark, data_dir)))
+    return P.rolling_volatility(P.daily_returns(closes(spark, data_dir)))
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-scores of daily returns and the anomaly flag."""
-    return P.anomaly_scores(P.rolling_volatility(P.daily_returns(panel(spark, data_dir))))
+    return P.anomaly_scores(P.rolling_volatility(P.daily_returns(closes(spark, data_dir))))
 
 
 def rsi_14(spark: SparkSession, data_dir: str) -> DataFrame:

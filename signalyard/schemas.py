@@ -90,7 +90,20 @@ CHAT_TURNS = _s(
     ("text", StringType()), ("sent_at", TimestampNTZType()),
 )
 
+SUBMISSION_PAYLOADS = _s(
+    ("payload_id", LongType()), ("cik", StringType()), ("ticker", StringType()),
+    ("requested_at", TimestampNTZType()), ("http_status", IntegerType()), ("body", StringType()),
+)
+
+GEOGRAPHIES = _s(
+    ("geo_id", StringType()), ("geo_name", StringType()), ("level", StringType()),
+    ("related_geo_id", StringType()), ("effective_start", TimestampNTZType()),
+    ("effective_end", TimestampNTZType()),
+)
+
 RAW_TABLES = {
+    "submission_payloads": SUBMISSION_PAYLOADS,
+    "geographies": GEOGRAPHIES,
     "tick_messages": TICK_MESSAGES,
     "vendor_prices": VENDOR_PRICES,
     "daily_quotes": DAILY_QUOTES,

@@ -19,23 +19,32 @@ SUBMISSIONS_BODY = StructType([
         StructField("primaryDocument", _ARR)]))])),
 ])
 
-# Document URL: /<cik without leading zeros>/<accession without dashes>/<document>.
-ARCHIVE_URL = "https://www.sec.gov/Archives/edgar/data/{cik_int}/{accession_nodash}/{primary_doc}"
+# Folder of the fetched documents: <cik without zeros>/<accession without
+# hyphens>/<document> below it.
+ARCHIVE = "https://filings.example.org/Archives/edgar/data/"
 FORMS = ("10-K", "10-Q")
 
 
-def filings_parse(payloads: DataFrame, forms: Sequence[str] = FORMS) -> DataFrame:
-    """Filing rows from submission payloads (cik, ticker, body).
+def usable_submissions(payloads: DataFrame) -> DataFrame:
+    """Fetched submission lists that are a JSON object."""
+    return payloads.where((F.col("http_status") == 200)
+                          & F.col("body").rlike(r"^\s*\{") & F.expr("try_parse_json(body)").isNotNull())
+
+
+def filings_parse(payloads: DataFrame, forms: Sequence[str] = FORMS, archive: str = ARCHIVE,
+                  keep: Sequence[str] = ()) -> DataFrame:
+    """Filing rows from submission payloads (cik, ticker, body), with the
+    payload's columns in ``keep`` and the position ``pos`` in its list if any.
 
     The parallel arrays are walked by position of ``form``; forms match
     case-insensitively, empty accessions are skipped, a short array gives ''
     (document) or NULL (dates), and bad dates give NULL.
     """
     recent = F.from_json(F.col("body"), SUBMISSIONS_BODY)
-    rows = payloads.select("cik", "ticker", recent.alias("__p")).select(
-        "cik", "ticker", F.col("__p.name").alias("company_name"),
+    rows = payloads.select(*keep, "cik", "ticker", recent.alias("__p")).select(
+        *keep, "cik", "ticker", F.col("__p.name").alias("company_name"),
         F.col("__p.filings.recent").alias("__r"))
-    exploded = rows.select("cik", "ticker", "company_name", "__r",
+    exploded = rows.select(*keep, "cik", "ticker", "company_name", "__r",
                            F.posexplode(F.col("__r.form")).alias("__i", "form_type"))
 
     def at(field: str):
@@ -43,12 +52,13 @@ def filings_parse(payloads: DataFrame, forms: Sequence[str] = FORMS) -> DataFram
 
     acc = F.coalesce(at("accessionNumber"), F.lit(""))
     doc = F.coalesce(at("primaryDocument"), F.lit(""))
-    url = F.concat(F.lit(ARCHIVE_URL.split("{cik_int}")[0]),
+    url = F.concat(F.lit(archive),
                    F.col("cik").cast("long").cast("string"), F.lit("/"),
                    F.regexp_replace(acc, "-", ""), F.lit("/"), doc)
     wanted = F.upper(F.col("form_type")).isin([f.upper() for f in forms])
     return (exploded.where(wanted & (acc != ""))
-                    .select("cik", "ticker", "company_name", acc.alias("accession_number"),
+                    .select(*keep, *([F.col("__i").alias("pos")] if keep else []),
+                            "cik", "ticker", "company_name", acc.alias("accession_number"),
                             "form_type", strict_date(at("filingDate")).alias("filing_date"),
                             strict_date(at("reportDate")).alias("report_date"),
                             url.alias("primary_doc_url")))

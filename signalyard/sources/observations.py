@@ -56,18 +56,6 @@ def observations_parse(payloads: DataFrame,
     return out
 
 
-def observations_collect(payloads: DataFrame,
-                         variables: Mapping[str, str] = SERIES_VARIABLES,
-                         start=None) -> DataFrame:
-    """Keyed rows (variable, geo_id, date): across payloads the latest fetch
-    wins, ties by the greater payload id; within a body the last element.
-    A failed series simply contributes no rows."""
-    rows = observations_parse(payloads, variables, start)
-    best = latest_per_key(rows, ["variable", "geo_id", "date"],
-                          ["requested_at", "payload_id", "pos"])
-    return best.select("variable", "series_id", "geo_id", "date", "value", "source")
-
-
 def unusable_payloads(payloads: DataFrame) -> DataFrame:
     """Payloads that cannot be parsed: a non-200 status or no observations."""
     return with_parsed_body(payloads).where(~F.col("usable")).drop("__obs", "usable")

@@ -15,15 +15,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema (no inference)."""
     return spark.read.schema(RAW_TABLES[name]).parquet(table_path(data_dir, name))
 
-
-class Tables:
-    """Lazy accessor: ``Tables(spark, d).vendor_prices`` reads that table."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name not in RAW_TABLES:
-            raise AttributeError(name)
-        return read_table(self.spark, self.data_dir, name)

@@ -51,7 +51,7 @@ def test_price_chain_shuffles_once_with_pruned_scan(spark, sf001):
     assert len(re.findall(r"Exchange hashpartitioning\(ticker", plan)) == 1
     assert plan.count("Exchange") == 1
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
-    assert "PushedFilters: [In(variable" in scan
+    assert "EqualTo(variable,post-market_close_adjusted)" in scan and "IsNotNull(value)" in scan
     assert "ReadSchema: struct<ticker:string,date:date,variable:string,value:double>" in scan
 
 
