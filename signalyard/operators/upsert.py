@@ -69,6 +69,7 @@ def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 PRICE_KEYS = ("ticker", "date", "source")
 PRICE_ORDER = ("ingested_at", "query_id", "close_price")
+MACRO_KEYS = ("variable", "geo_id", "date")
 
 
 def upsert_prices(target: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -82,14 +83,14 @@ def upsert_prices(target: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def upsert_macro(target: DataFrame, rows: DataFrame) -> DataFrame:
     """Macro rows keyed (variable, geo_id, date); latest ingest wins."""
-    return upsert(target, rows, ("variable", "geo_id", "date"), ("ingested_at", "value"),
+    return upsert(target, rows, MACRO_KEYS, ("ingested_at", "value"),
                   compete=True)
 
 
 def upsert_observations(target: DataFrame, rows: DataFrame,
                         order: Sequence[str] = ("requested_at", "payload_id", "pos")) -> DataFrame:
     """Observation rows keyed (variable, geo_id, date); later fetches win."""
-    return upsert(target, rows, ("variable", "geo_id", "date"), order, compete=True)
+    return upsert(target, rows, MACRO_KEYS, order, compete=True)
 
 
 FILING_KEEP = ("query_id", "text_ingested_at")
@@ -209,6 +210,17 @@ def merge_into(path: str, updates: DataFrame, merge: Callable[[DataFrame, DataFr
     return write_table(merge(current, updates), f"{path}/version={version + 1}", keys)
 
 
+def load_report(before: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What a load of ``updates`` (one row per key) does to a table: the keys
+    added, the keys replaced and the number of rows afterwards, as one row."""
+    seen = before.select(*keys, F.lit(True).alias("old"), F.lit(False).alias("new")).unionByName(
+        updates.select(*keys, F.lit(False).alias("old"), F.lit(True).alias("new")))
+    known = seen.groupBy(*keys).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    return known.agg(F.count_if(~F.col("old")).alias("keys_added"),
+                     F.count_if(F.col("old") & F.col("new")).alias("keys_replaced"),
+                     F.count(F.lit(1)).alias("row_count"))
+
+
 def publish_views(relations: Mapping[str, DataFrame]) -> None:
     """Expose relations by name for parameterised SQL
     (``spark.sql("... WHERE date >= :d", args={"d": ...})``)."""

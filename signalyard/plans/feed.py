@@ -17,6 +17,7 @@ from signalyard.operators import feed as G
 from signalyard.operators import macro as M
 from signalyard.operators import prices as P
 from signalyard.operators import staging as S
+from signalyard.operators import upsert as W
 from signalyard.plans import macro as macro_jobs
 from signalyard.plans import prices as price_jobs
 from signalyard.plans.common import AS_OF
@@ -41,6 +42,14 @@ class SignalBuild:
         """Closes alone, for jobs that read no other price."""
         return S.ohlcv_pivot(self.table("vendor_prices"), only="close_price")
 
+    def write_prices(self, folder: str) -> None:
+        """Write the price panel and its indicators once. All that is derived
+        from prices afterwards reads them back."""
+        self.panel = W.write_table(self.panel, f"{folder}/price_panel", ("ticker", "date"))
+        self.closes = self.panel.select("ticker", "date", "close_price")
+        self.indicators = W.write_table(self.indicators, f"{folder}/price_indicators",
+                                        ("ticker", "date"))
+
     @cached_property
     def scores(self) -> DataFrame:
         return P.anomaly_scores(P.rolling_volatility(P.daily_returns(self.closes)))

@@ -9,6 +9,7 @@ from an empty table in a fresh folder under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.columns import latest_per_key
 from signalyard.operators import documents as D
+from signalyard.operators import retries as R
 from signalyard.operators import upsert as W
 from signalyard.plans.common import NOW
 from signalyard.session import scratch_path
@@ -50,7 +52,7 @@ def fred_observation_ingest(spark: SparkSession, data_dir: str,
                                "http_status", "body", "requested_at")
     W.append_errors(errors, table_in(spark, store, "ingest_errors"))
     table = W.merge_into(table_in(spark, store, "observations"), SO.observations_parse(payloads),
-                         W.upsert_observations, ("variable", "geo_id", "date"))
+                         W.upsert_observations, W.MACRO_KEYS)
     return table.select("variable", "series_id", "geo_id", "date", "value", "source")
 
 
@@ -58,7 +60,7 @@ def macro_conform(spark: SparkSession, data_dir: str, store: str | None = None)
     """The four conformed national series, upserted into the raw macro table."""
     rows = SM.macro_conform([read_table(spark, data_dir, "macro_points")])
     return W.merge_into(table_in(spark, store, "raw_macro"), rows, W.upsert_macro,
-                        ("variable", "geo_id", "date"))
+                        W.MACRO_KEYS)
 
 
 def run_log_fold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,6 +257,64 @@ def summarize_filings(spark: SparkSession, data_dir: str, complete: D.Completion
     return table.join(fresh.select("accession_number"), "accession_number", "left_semi")
 
 
+# -- retries and incremental loads ---------------------------------------------
+
+def retry_queue(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Every fetch or model completion whose newest attempt failed. Empty
+    completions are also appended to the error table, as failed fetches are
+    when they are ingested."""
+    observations = SO.with_parsed_body(read_table(spark, data_dir, "obs_payloads")).drop("__obs")
+    lists = read_table(spark, data_dir, "submission_payloads")
+    pages = read_table(spark, data_dir, "filing_pages")
+    answers = read_table(spark, data_dir, "summary_responses")
+    empty = ~F.coalesce("response_text", F.lit("")).rlike(r"\S")
+    failed = answers.where(empty).withColumn("status", F.lit(None).cast("int"))
+    W.append_errors(W.quarantine_rows(failed, "accession_number", "complete", "status",
+                                      "response_text", "responded_at", F.lit("empty response")),
+                    table_in(spark, store, "ingest_errors"))
+    tried = [
+        R.attempts(observations, "observations", "series_id", "requested_at", ~F.col("usable")),
+        R.attempts(lists, "submissions", "cik", "requested_at", ~SF.is_usable()),
+        R.attempts(pages, "text", "accession_number", "fetched_at",
+                   (F.col("http_status") != 200) | F.col("html").isNull()),
+        R.attempts(answers, "summary", "accession_number", "responded_at", empty),
+    ]
+    return R.retry_queue(reduce(DataFrame.unionByName, tried))
+
+
+# When the second of the two loads begins.
+SPLIT = dt.datetime(2026, 6, 4)
+
+
+def store_refresh(spark: SparkSession, data_dir: str, split: dt.datetime = SPLIT,
+                  store: str | None = None) -> DataFrame:
+    """Load quotes, macro series and observations into their stored tables in
+    two increments, rows that landed before ``split`` and the rest, and report
+    per load how many keys it added and replaced."""
+    store = store or scratch_path(spark, "store")
+    inputs = {
+        "prices": ("daily_quotes", "ingested_at", lambda q: q.select(*PRICE_COLUMNS),
+                   W.upsert_prices, W.PRICE_KEYS),
+        "macro": ("macro_points", "ingested_at", lambda m: SM.macro_conform([m]),
+                  W.upsert_macro, W.MACRO_KEYS),
+        "observations": ("obs_payloads", "requested_at", SO.observations_parse,
+                         W.upsert_observations, W.MACRO_KEYS),
+    }
+    reports = []
+    for name, (source, landed, conform, merge, keys) in inputs.items():
+        rows = read_table(spark, data_dir, source)
+        first = F.coalesce(F.col(landed) < F.lit(split).cast("timestamp_ntz"), F.lit(False))
+        for load, part in enumerate((rows.where(first), rows.where(~first)), start=1):
+            updates = conform(part)
+            fresh = W.write_table(merge(W.empty_like(spark, updates), updates),
+                                  scratch_path(spark, name))
+            before, _ = W.stored_table(spark, f"{store}/{name}", fresh.schema)
+            W.merge_into(f"{store}/{name}", fresh, merge, keys)
+            reports.append(W.load_report(before, fresh, keys).select(
+                F.lit(name).alias("store"), F.lit(load).alias("load"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the raw tables as views) for the jobs above.
 # ---------------------------------------------------------------------------
@@ -375,3 +435,28 @@ r AS (SELECT *, row_number() OVER (PARTITION BY variable, geo_id, date
       FROM k WHERE date IS NOT NULL)
 SELECT variable, series_id, geo_id, date, value, source FROM r WHERE rn = 1
 """
+
+RETRY_QUEUE_SQL = r"""
+WITH o AS (SELECT DISTINCT * FROM obs_payloads), l AS (SELECT DISTINCT * FROM submission_payloads),
+p AS (SELECT DISTINCT * FROM filing_pages), r AS (SELECT DISTINCT * FROM summary_responses),
+a AS (SELECT 'observations' AS stage, series_id AS record_key, requested_at AS tried_at,
+             http_status = 200 AND json_valid(body)
+             AND coalesce(json_type(CASE WHEN json_valid(body) THEN body END, '$.observations')
+                          = 'ARRAY', false) AS ok
+      FROM o
+      UNION ALL
+      SELECT 'submissions', cik, requested_at,
+             http_status = 200 AND json_valid(body)
+             AND coalesce(json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', false)
+      FROM l
+      UNION ALL
+      SELECT 'text', accession_number, fetched_at, http_status = 200 AND html IS NOT NULL FROM p
+      UNION ALL
+      SELECT 'summary', accession_number, responded_at,
+             regexp_matches(coalesce(response_text, ''), '\S') FROM r),
+d AS (SELECT stage, record_key, max(tried_at) FILTER (WHERE ok) AS done FROM a GROUP BY ALL)
+SELECT a.stage, a.record_key, count(*) AS failures, max(tried_at) AS last_failed_at
+FROM a JOIN d ON a.stage = d.stage AND a.record_key = d.record_key
+WHERE NOT ok AND (done IS NULL OR tried_at > done)
+GROUP BY a.stage, a.record_key
+"""

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalyard.functions.columns import latest_per_key
 from signalyard.operators import lookups as T
 from signalyard.operators import macro as M
 from signalyard.operators import staging as S
@@ -58,6 +60,33 @@ def yield_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return yield_curve_from(stage_macro_series(spark, data_dir))
 
 
+def macro_topic_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest level of each macro topic, with its change and whether it is
+    a warning (a contraction, an inverted curve) where the topic has them."""
+    staged = stage_macro_series(spark, data_dir)
+
+    def facts(topic: str, rows: DataFrame, level: str, change: str | None = None,
+              warning: str | None = None) -> DataFrame:
+        return rows.select(
+            F.lit(topic).alias("topic"), "date", F.col(level).cast("double").alias("level"),
+            (F.col(change) if change else F.lit(None)).cast("double").alias("change"),
+            (F.col(warning) if warning else F.lit(None)).cast("boolean").alias("warning"))
+
+    plain = {"rates": "fed_funds", "housing": "housing", "breakeven": "breakeven"}
+    topics = [facts(topic, S.series_frame(staged, name).where("value IS NOT NULL"), "value")
+              for topic, name in plain.items()]
+    topics += [
+        facts("cpi", M.cpi_changes(S.series_frame(staged, "cpi")).where(
+            "cpi_mom_change IS NOT NULL"), "cpi_index", "cpi_mom_change"),
+        facts("gdp", M.gdp_changes(S.series_frame(staged, "gdp")), "gdp", "qoq_growth_pct",
+              "is_contraction"),
+        facts("sentiment", M.sentiment_changes(S.series_frame(staged, "sentiment")), "sentiment",
+              "mom_change"),
+        facts("curve", yield_curve_from(staged), "curve_spread", None, "is_inverted"),
+    ]
+    return latest_per_key(reduce(DataFrame.unionByName, topics), ["topic"], ["date"])
+
+
 def yield_curve_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inversion starts and ends."""
     return M.yield_curve_flips(yield_curve(spark, data_dir))
@@ -234,3 +263,21 @@ SELECT date, sentiment, prev_sentiment,
        WHEN sentiment - prev_sentiment >= 5 THEN 'SHARP_RISE' END AS sentiment_event
 FROM l
 """
+
+MACRO_TOPIC_FACTS_SQL = f"""
+WITH s AS ({STAGE_MACRO_SERIES_SQL}),
+t AS (SELECT CASE series WHEN 'fed_funds' THEN 'rates' ELSE series END AS topic, date,
+             value AS level, NULL AS change, NULL AS warning
+      FROM s WHERE series IN ('fed_funds', 'housing', 'breakeven') AND value IS NOT NULL
+      UNION ALL
+      SELECT 'cpi', date, cpi_index, cpi_mom_change, NULL FROM ({CPI_CHANGES_SQL})
+      WHERE cpi_mom_change IS NOT NULL
+      UNION ALL
+      SELECT 'gdp', date, gdp, qoq_growth_pct, is_contraction FROM ({GDP_CHANGES_SQL})
+      UNION ALL
+      SELECT 'sentiment', date, sentiment, mom_change, NULL FROM ({SENTIMENT_CHANGES_SQL})
+      UNION ALL
+      SELECT 'curve', date, curve_spread, NULL, is_inverted FROM ({YIELD_CURVE_SQL})),
+r AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY date DESC) AS rn FROM t)
+SELECT topic, date, level, change, warning FROM r WHERE rn = 1
+"""

@@ -85,11 +85,11 @@ def gate(b: SignalBuild) -> DataFrame:
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report across all checks; any failure closes the alert gate.
 
-    The indicator mart and the feed are written once and the checks read
-    them back, instead of each check recomputing the windows."""
+    The price panel, its indicators and the feed are written once and the
+    checks read them back, instead of each check recomputing the windows."""
     b = SignalBuild(spark, data_dir)
     run = scratch_path(spark, "quality")
-    b.indicators = W.write_table(b.indicators, f"{run}/price_indicators", ("ticker", "date"))
+    b.write_prices(run)
     b.feed = W.write_table(b.feed, f"{run}/signal_feed", ("date",))
     return gate(b)
 

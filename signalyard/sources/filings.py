@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -25,10 +25,15 @@ ARCHIVE = "https://filings.example.org/Archives/edgar/data/"
 FORMS = ("10-K", "10-Q")
 
 
+def is_usable() -> Column:
+    """Whether a fetched submission list is a JSON object."""
+    return ((F.col("http_status") == 200) & F.col("body").rlike(r"^\s*\{")
+            & F.expr("try_parse_json(body)").isNotNull())
+
+
 def usable_submissions(payloads: DataFrame) -> DataFrame:
-    """Fetched submission lists that are a JSON object."""
-    return payloads.where((F.col("http_status") == 200)
-                          & F.col("body").rlike(r"^\s*\{") & F.expr("try_parse_json(body)").isNotNull())
+    """The submission lists that can be read."""
+    return payloads.where(is_usable())
 
 
 def filings_parse(payloads: DataFrame, forms: Sequence[str] = FORMS, archive: str = ARCHIVE,

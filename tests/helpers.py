@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ("tick_messages", "vendor_prices", "daily_quotes", "ticker_master", "macro_points",
           "obs_payloads", "filings", "filing_pages", "filing_chunks", "summary_responses",
-          "run_events", "chat_turns")
+          "run_events", "chat_turns", "submission_payloads")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -6,6 +6,7 @@ import pytest
 
 from signalyard.operators import feed as G
 from signalyard.plans import assistant, documents, feed, ingest, lookups, macro, prices, quality
+from signalyard.plans import studies
 from signalyard.plans.feed import SignalBuild
 from tests.helpers import assert_same_rows, duck
 
@@ -69,6 +70,10 @@ CASES = [
     (documents.reassemble_sections, documents.REASSEMBLE_SECTIONS_SQL),
     (documents.pending_text, documents.PENDING_TEXT_SQL),
     (documents.pending_summaries, documents.PENDING_SUMMARIES_SQL),
+    (macro.macro_topic_facts, macro.MACRO_TOPIC_FACTS_SQL),
+    (studies.signal_backtest, studies.SIGNAL_BACKTEST_SQL),
+    (studies.explained_anomalies, studies.EXPLAINED_ANOMALIES_SQL),
+    (ingest.retry_queue, ingest.RETRY_QUEUE_SQL),
 ]
 
 
