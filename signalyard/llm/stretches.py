@@ -13,6 +13,10 @@ theirs, so a document becomes a short list of *runs* of windows:
 
 Copies count once in step 3, so a text that a third of all documents hold is
 compared as often as a text that two documents hold.
+
+What very many unlike documents hold would still meet in one task, around its
+anchor. The windows of such crowded anchors are counted one by one instead,
+which Spark spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ from signalyard.llm.arrays import Hashes, dealt_by, mixed, per_batch
 from signalyard.session import scratch_path
 
 RUN = "a long, r long, start int, n int"
+CROWD = 4000        # unlike runs around one anchor that one task compares
+SPREAD = 16         # tasks that share the places of one very common window
 STRETCH = "key long, a long, r long, copies long, at int, n int, left binary, right binary"
 
 
@@ -147,9 +153,38 @@ def stretch_table(docs: DataFrame, seats: DataFrame, w: Windows) -> DataFrame:
             [pa.array(c, kinds[kind]) for c, (_, kind) in zip(columns, fields)],
             names=[name for name, _ in fields])
 
-    per_doc = seats.groupBy("doc_id").agg(
+    return per_batch(docs.select("doc_id", "text").join(seats_by_document(seats), "doc_id"), work,
+                     STRETCH)
+
+
+def seats_by_document(seats: DataFrame) -> DataFrame:
+    return seats.groupBy("doc_id").agg(
         F.collect_list(F.struct("a", "r", "copies", "start", "n")).alias("seats"))
-    return per_batch(docs.select("doc_id", "text").join(per_doc, "doc_id"), work, STRETCH)
+
+
+def crowded_windows(docs: DataFrame, seats: DataFrame, w: Windows) -> DataFrame:
+    """Which windows of the runs in ``seats`` repeat: (a, r, low, high). Each
+    window is one row with its hash, so equal windows are counted before they
+    are shuffled and no group of them is ever held together."""
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        parts = [[np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.int32, np.int64)]]
+        for text, own in zip(batch.column("text"), batch.column("seats")):
+            windows = Hashes(w.symbols(text.as_py())).every(w.length).view(np.int64)
+            for seat in own.as_py():
+                n = seat["n"]
+                parts.append([windows[seat["start"]:seat["start"] + n],
+                              *[np.full(n, seat[c], np.int64) for c in ("a", "r")],
+                              np.arange(n, dtype=np.int32), np.full(n, seat["copies"], np.int64)])
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)],
+                                          names=["key", "a", "r", "low", "copies"])
+
+    windows = per_batch(docs.select("doc_id", "text").join(seats_by_document(seats), "doc_id"), work,
+                        "key long, a long, r long, low int, copies long")
+    often = (windows.groupBy("key").agg(F.sum("copies").alias("copies")).where("copies > 1")
+             .select("key", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")))
+    placed = windows.withColumn("part", F.pmod("r", F.lit(SPREAD)).cast("int"))
+    return placed.join(often, ["key", "part"]).select(
+        "a", "r", "low", (F.col("low") + 1).alias("high"))
 
 
 def may_repeat(batch: pa.RecordBatch) -> np.ndarray:
@@ -207,12 +242,13 @@ def resolved(stretches: DataFrame, resolve: Resolve, group_rows: int = 2000) ->
 
 
 def repeated_windows(docs: DataFrame, w: Windows, resolve: Resolve,
-                     resolve_copies: bool = False) -> DataFrame:
+                     resolve_copies: bool = False, crowd: int = CROWD) -> DataFrame:
     """Per document with any repeated window: ``spans``, the (start, end)
     symbol ranges that repeated windows cover (they may overlap).
 
     With ``resolve_copies`` runs that occur more than once as a whole are also
-    put to ``resolve``; without it only runs that differ are."""
+    put to ``resolve``; without it only runs that differ are. Anchors with more
+    than ``crowd`` unlike runs have their windows counted."""
     spark = docs.sparkSession
     docs = with_id(docs)
     anchors = (run_table(docs, w).groupBy("a").count().where("count > 1").select("a"))
@@ -222,11 +258,13 @@ def repeated_windows(docs: DataFrame, w: Windows, resolve: Resolve,
 
     distinct = runs.groupBy("a", "r").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "start", "n")).alias("seat"))
-    shared = runs.groupBy("a").agg((F.min("r") != F.max("r")).alias("contested"))
+    shared = distinct.groupBy("a").agg(F.count(F.lit(1)).alias("unlike"))
     seats = (distinct.join(shared, "a")
-             .where(F.col("contested") | (F.col("copies") > 1) & F.lit(resolve_copies))
-             .select("a", "r", "copies", "seat.*"))
-    partial = resolved(stretch_table(docs, seats, w), resolve)
+             .where((F.col("unlike") > 1) | (F.col("copies") > 1) & F.lit(resolve_copies))
+             .select("a", "r", "copies", "seat.*", "unlike"))
+    partial = resolved(stretch_table(docs, seats.where(F.col("unlike") <= crowd), w),
+                       resolve).unionByName(
+        crowded_windows(docs, seats.where(F.col("unlike") > crowd), w))
     found = partial if resolve_copies else partial.unionByName(
         distinct.where("copies > 1").select("a", "r", F.lit(0).alias("low"),
                                             F.col("seat.n").alias("high")))

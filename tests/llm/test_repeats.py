@@ -8,8 +8,11 @@ from collections import Counter
 
 import pytest
 
-from signalyard.llm.phrases import remove_repeated_passages
-from signalyard.llm.suffixes import remove_repeated_strings, suffix_order
+from signalyard.llm.arrays import byte_symbols, word_symbols
+from signalyard.llm.phrases import cut_words, remove_repeated_passages, resolve_by_automata
+from signalyard.llm.stretches import CROWD, Windows, covered_mask, repeated_windows
+from signalyard.llm.suffixes import (cut_bytes, remove_repeated_strings, resolve_by_suffix_order,
+                                     suffix_order)
 
 SCHEMA = "doc_id long, text string, spans int, a string"
 
@@ -73,6 +76,20 @@ def test_repeated_passages_are_cut(spark, length):
     assert got == {k: (" ".join(kept), n) for k, (kept, n, _) in left_over(words, length).items()}
 
 
+@pytest.mark.parametrize("crowd", [0, 3])
+def test_crowded_anchors_give_the_same_spans(spark, crowd):
+    docs = spark.createDataFrame(made_up_corpus(5), SCHEMA)
+    for length, symbols, cut, resolve, copies in (
+            (24, byte_symbols, cut_bytes, resolve_by_suffix_order, False),
+            (6, word_symbols, cut_words, resolve_by_automata, True)):
+        windows = Windows(length, length // 2, length // 2, symbols, cut)
+
+        def covered(limit):
+            spans = repeated_windows(docs, windows, resolve, copies, crowd=limit).collect()
+            return {r["doc_id"]: covered_mask(r["spans"], 2000).tolist() for r in spans}
+        assert covered(crowd) == covered(CROWD)
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_strings(empty).collect() == []
