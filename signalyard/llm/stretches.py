@@ -35,7 +35,7 @@ from signalyard.session import scratch_path
 RUN = "a long, r long, start int, n int"
 CROWD = 4000        # unlike runs around one anchor that one task compares
 SPREAD = 16         # tasks that share the places of one very common window
-STRETCH = "key long, a long, r long, copies long, at int, n int, left binary, right binary"
+STRETCH = "key long, a long, r long, copies long, at array<int>, n int, left binary, right binary"
 
 
 @dataclass(frozen=True)
@@ -111,7 +111,9 @@ def stretches_of(text: str, seats: list[dict], w: Windows) -> Iterator[tuple]:
 
     The windows of a run are told apart by how far before the anchor they
     start. Windows of one distance block all hold the symbols from the last
-    one's start to the first one's end, so the hash of these is their key."""
+    one's start to the first one's end, so the hash of these is their key.
+    Text that repeats itself gives equal stretches; they become one row with all
+    their places in the run."""
     symbols = w.symbols(text)
     hashes = Hashes(symbols)
     phrases = hashes.every(w.phrase).view(np.int64)
@@ -134,16 +136,20 @@ def stretches_of(text: str, seats: list[dict], w: Windows) -> Iterator[tuple]:
     low, n, core, core_end, block = (np.array([f[i] for f in found]) for i in range(1, 6))
     keys = mixed(hashes.of(core, core_end) + block.astype(np.uint64)).view(np.int64)
     left, right = w.cut(text, low, core), w.cut(text, core_end, low + n - 1 + w.length)
-    for i, (seat, at, count, *_) in enumerate(found):
-        yield (int(keys[i]), seat["a"], seat["r"], seat["copies"], at - seat["start"], count,
-               left[i], right[i])
+    places: dict[tuple, list[int]] = {}
+    for key, (seat, at, count, *_), *sides in zip(keys.tolist(), found, left, right):
+        places.setdefault((key, seat["a"], seat["r"], seat["copies"], count, *sides), []).append(
+            at - seat["start"])
+    for (key, a, r, copies, count, *sides), at in places.items():
+        yield key, a, r, copies * len(at), at, count, *sides
 
 
 def stretch_table(docs: DataFrame, seats: DataFrame, w: Windows) -> DataFrame:
     """The stretches of all contested runs. ``seats`` has one place in the
     corpus for each distinct run."""
     fields = [f.split() for f in STRETCH.split(", ")]
-    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    kinds = {"long": pa.int64(), "int": pa.int32(), "array<int>": pa.list_(pa.int32()),
+             "binary": pa.binary()}
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = [row for text, own in zip(batch.column("text"), batch.column("seats"))
@@ -216,9 +222,9 @@ def resolved(stretches: DataFrame, resolve: Resolve, group_rows: int = 2000) ->
                     asked.append([Stretch(sum(x["copies"] for x in own), own[0]["n"], *sides)
                                   for sides, own in same.items()])
                     places += same.values()
-            rows = [(x["a"], x["r"], x["at"] + low, x["at"] + high)
+            rows = [(x["a"], x["r"], at + low, at + high)
                     for own, spans in zip(places, resolve(asked)) for x in own
-                    for low, high in spans]
+                    for at in x["at"] for low, high in spans]
             columns = list(zip(*rows)) or [[]] * 4
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.int32()] * 2)],
