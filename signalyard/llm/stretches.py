@@ -5,11 +5,13 @@ each window is filed under its *anchor*, the phrase in it with the smallest
 hash. Equal windows have equal anchors, and neighbouring windows mostly share
 theirs, so a document becomes a short list of *runs* of windows:
 
-1. Runs whose anchor occurs once cannot repeat and are left out.
+1. Runs whose anchor occurs once cannot repeat and are left out. Periodic text
+   holds its anchor at several places of one run, so it stays.
 2. Runs that are equal as a whole repeat as a whole.
-3. Runs that only share an anchor are cut into stretches around it and dealt
-   to the tasks by what those stretches must have in common; there a
-   ``resolve`` function decides which of their windows repeat.
+3. Runs that only share an anchor, with others or within themselves, are cut
+   into stretches around it and dealt to the tasks by what those stretches must
+   have in common; there a ``resolve`` function decides which of their windows
+   repeat.
 
 Copies count once in step 3, so a text that a third of all documents hold is
 compared as often as a text that two documents hold.
@@ -26,13 +28,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.llm.arrays import Hashes, dealt_by, mixed, per_batch
 from signalyard.session import scratch_path
 
-RUN = "a long, r long, start int, n int"
+RUN = "a long, r long, start int, n int, periodic boolean"
 CROWD = 4000        # unlike runs around one anchor that one task compares
 SPREAD = 16         # tasks that share the places of one very common window
 STRETCH = "key long, a long, r long, copies long, at array<int>, n int, left binary, right binary"
@@ -74,18 +77,23 @@ def smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs_of(text: str | None, w: Windows) -> tuple[np.ndarray, ...]:
-    """Anchor, content hash, first window and number of windows of each run."""
+    """Anchor, content hash, first window and number of windows of each run, and
+    whether its anchor starts at more than one place in it."""
     symbols = w.symbols(text)
     count = len(symbols) - w.length + 1
     if count < 1:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int32, np.int32))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int32, np.int32, bool))
     hashes = Hashes(symbols)
-    anchor = smallest_in_window(hashes.every(w.phrase), w.length - w.phrase + 1)
+    phrases, width = hashes.every(w.phrase), w.length - w.phrase + 1
+    anchor = smallest_in_window(phrases, width)
     start = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
     end = np.concatenate([start[1:], [count]])
     content = hashes.of(start, end + (w.length - 1))
-    return (anchor[start].view(np.int64), content.view(np.int64),
-            start.astype(np.int32), (end - start).astype(np.int32))
+    anchor, within = anchor[start], sliding_window_view(phrases, width)
+    first = start + (within[start] == anchor[:, None]).argmax(axis=1)
+    last = end + width - 2 - (within[end - 1] == anchor[:, None])[:, ::-1].argmax(axis=1)
+    return (anchor.view(np.int64), content.view(np.int64),
+            start.astype(np.int32), (end - start).astype(np.int32), first < last)
 
 
 def with_id(docs: DataFrame) -> DataFrame:
@@ -100,9 +108,9 @@ def run_table(docs: DataFrame, w: Windows) -> DataFrame:
         parts = [runs_of(text.as_py(), w) for text in batch.column("text")]
         sizes = [len(p[0]) for p in parts]
         ids = np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), sizes)
-        columns = [np.concatenate([p[i] for p in parts]) if parts else [] for i in range(4)]
+        columns = [np.concatenate([p[i] for p in parts]) if parts else [] for i in range(5)]
         return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *map(pa.array, columns)],
-                                          names=["doc_id", "a", "r", "start", "n"])
+                                          names=["doc_id", "a", "r", "start", "n", "periodic"])
     return per_batch(docs.select("doc_id", "text"), work, f"doc_id long, {RUN}")
 
 
@@ -253,20 +261,24 @@ def repeated_windows(docs: DataFrame, w: Windows, resolve: Resolve,
     symbol ranges that repeated windows cover (they may overlap).
 
     With ``resolve_copies`` runs that occur more than once as a whole are also
-    put to ``resolve``; without it only runs that differ are. Anchors with more
+    put to ``resolve``; without it only runs that differ or are periodic are. Anchors with more
     than ``crowd`` unlike runs have their windows counted."""
     spark = docs.sparkSession
     docs = with_id(docs)
-    anchors = (run_table(docs, w).groupBy("a").count().where("count > 1").select("a"))
+    anchors = (run_table(docs, w).groupBy("a")
+               .agg(F.count(F.lit(1)).alias("runs"), F.max("periodic").alias("periodic"))
+               .where("runs > 1 or periodic").select("a"))
     path = scratch_path(spark, "runs")
     run_table(docs, w).join(anchors, "a").write.parquet(path)
     runs = spark.read.schema(f"a long, doc_id long, {RUN[8:]}").parquet(path)
 
     distinct = runs.groupBy("a", "r").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "start", "n")).alias("seat"))
+        F.count(F.lit(1)).alias("copies"), F.max("periodic").alias("periodic"),
+        F.min(F.struct("doc_id", "start", "n")).alias("seat"))
     shared = distinct.groupBy("a").agg(F.count(F.lit(1)).alias("unlike"))
     seats = (distinct.join(shared, "a")
-             .where((F.col("unlike") > 1) | (F.col("copies") > 1) & F.lit(resolve_copies))
+             .where((F.col("unlike") > 1) | F.when(F.col("copies") > 1, F.lit(resolve_copies))
+                    .otherwise(F.col("periodic")))
              .select("a", "r", "copies", "seat.*", "unlike"))
     partial = resolved(stretch_table(docs, seats.where(F.col("unlike") <= crowd), w),
                        resolve).unionByName(

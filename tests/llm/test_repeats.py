@@ -76,6 +76,23 @@ def test_repeated_passages_are_cut(spark, length):
     assert got == {k: (" ".join(kept), n) for k, (kept, n, _) in left_over(words, length).items()}
 
 
+def test_text_that_repeats_only_within_itself_is_cut(spark):
+    # Made-up texts; no two of them share a word.
+    rows = [(1, "la " * 60, 1, "x"), (2, "one two three four " * 20 + "end", 1, "x"),
+            (3, " ".join(f"w{i}" for i in range(90)), 1, "x"),
+            (4, "start " + "tick tock " * 18 + "stop", 1, "x")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = {r["doc_id"]: (list(r["kept"]), r["n_removed"], r["n_spans"])
+           for r in remove_repeated_strings(docs, 60).collect()}
+    assert got == left_over({r[0]: list(r[1].encode()) for r in rows}, 60)
+    assert got[1][1] == 180 and got[3][1] == 0
+    got = {r["doc_id"]: (r["kept"].split(), r["n_removed"])
+           for r in remove_repeated_passages(docs, 12).collect()}
+    want = left_over({r[0]: r[1].split() for r in rows}, 12)
+    assert got == {k: (kept, n) for k, (kept, n, _) in want.items()}
+    assert got[1][1] == 60 and got[3][1] == 0
+
+
 @pytest.mark.parametrize("crowd", [0, 3])
 def test_crowded_anchors_give_the_same_spans(spark, crowd):
     docs = spark.createDataFrame(made_up_corpus(5), SCHEMA)
