@@ -11,44 +11,32 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.columns import latest_per_key
 
-# Vendor field name -> quote column, for wide frames named "<Field>:<TICKER>".
+# Vendor field name -> quote column.
 WIDE_FIELDS = {"Open": "open_price", "High": "high_price", "Low": "low_price",
                "Close": "close_price", "Volume": "volume"}
 
 
-def _num(c: str):
-    col = F.col(f"`{c}`").cast("double")
-    return F.when(~F.isnan(col), col)
+def quotes_normalize(wide: DataFrame, query_id: str,
+                     tickers: Sequence[str] | None = None) -> DataFrame:
+    """One OHLCV row per source, ticker and date from wide vendor rows:
+    ``source``, ``date`` and ``values``, a map from (field, ticker) to value.
 
-
-def quotes_normalize(wide: DataFrame, tickers: Sequence[str], source: str,
-                     query_id: str, date_col: str = "date") -> DataFrame:
-    """One OHLCV row per ticker and date from a wide vendor frame whose
-    columns are ``date`` plus ``<Field>:<TICKER>``.
-
-    NaN or a missing field gives NULL, volume is truncated to an integer, a
-    ticker with no columns is skipped, and source and lineage id are stamped.
-    The reshape is an ``inline`` of one struct per ticker: no shuffle.
+    NaN or a missing field gives NULL, volume is truncated to an integer and
+    the lineage id is stamped. ``tickers`` limits the result to these; one that
+    a row has no values for is skipped.
     """
-    present = {c.split(":", 1)[1] for c in wide.columns if ":" in c}
-    structs = []
-    for t in tickers:
-        if t not in present:
-            continue
-        fields = [F.lit(t).alias("ticker")]
-        for field, name in WIDE_FIELDS.items():
-            c = f"{field}:{t}"
-            v = _num(c) if c in wide.columns else F.lit(None).cast("double")
-            fields.append((v.cast("long") if name == "volume" else v).alias(name))
-        structs.append(F.struct(*fields))
-    if not structs:
-        return wide.sparkSession.createDataFrame(
-            [], "date date, ticker string, open_price double, high_price double, "
-                "low_price double, close_price double, volume bigint, source string, "
-                "query_id string")
-    return (wide.select(F.col(date_col).cast("date").alias("date"), F.inline(F.array(*structs)))
-                .withColumn("source", F.lit(source))
-                .withColumn("query_id", F.lit(query_id)))
+    cells = wide.select("source", F.col("date").cast("date").alias("date"),
+                        F.explode("values").alias("name", "value")).select(
+        "source", "date", "name.field", "name.ticker", "value")
+    if tickers is not None:
+        cells = cells.where(F.col("ticker").isin(list(tickers)))
+    columns = []
+    for field, name in WIDE_FIELDS.items():
+        v = F.max(F.when((F.col("field") == field) & ~F.isnan("value"), F.col("value")))
+        columns.append((v.cast("long") if name == "volume" else v).alias(name))
+    return (cells.groupBy("date", "ticker", "source").agg(*columns)
+                 .select("date", "ticker", *WIDE_FIELDS.values(), "source",
+                         F.lit(query_id).alias("query_id")))
 
 
 def dedupe_quotes(quotes: DataFrame) -> DataFrame:
