@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.llm import (exact, extraction, languages, mixing, near_copies, phrases, pieces,
-                            suffixes, toxicity, vectors)
+from signalyard.llm import (alignment, contamination, exact, extraction, languages, mixing,
+                            near_copies, phrases, pieces, suffixes, toxicity, vectors)
 from signalyard.sources.tables import table_path
 
 
@@ -83,3 +83,25 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic each document is."""
     return toxicity.score_toxicity(read(spark, data_dir, "documents"),
                                    read(spark, data_dir, "labels"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document. The files are
+    ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], f)
+             for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    out = alignment.align_tokenizers(read(spark, data_dir, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return out.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                      digest.alias("groups_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats phrases of benchmark items, and of which."""
+    out = contamination.find_contamination(read(spark, data_dir, "documents"),
+                                           read(spark, data_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return out.select("doc_id", "n_words", hit.alias("n_hit"),
+                      F.size("items").cast("long").alias("n_items"),
+                      F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                      (F.size("spans") > 0).alias("contaminated"))
