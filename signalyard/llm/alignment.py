@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -28,8 +29,9 @@ from signalyard.session import scratch_path
 RANGE = 1 << 18     # bytes of a text in one fragment
 REACH = 1 << 12     # bytes around the end of a range to look for a word's end
 FAN = 8             # fragments joined at a time
-TEXTS = 500         # texts tokenised at a time
-KEPT_WORDS = 300_000
+TEXTS = 200         # texts tokenised at a time
+TOGETHER = 64       # words in one call of a library; its agenda slows down as it grows
+KEPT_WORDS = 200_000
 
 # How byte-level vocabularies split a text before they merge bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -82,6 +84,13 @@ def shown_bytes() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def words_of(text: str) -> list[str]:
+    """A text in words that both vocabularies tokenise on their own, each with the
+    space before it."""
+    first, *others = WORD_START.split(text)
+    return [first] + [" " + w for w in others]
+
+
 class TokenPair:
     """Both vocabularies, and the alignment of words met before."""
 
@@ -107,12 +116,13 @@ class TokenPair:
             for own, marks in ((self.bytes_a, ",|"), (self.bytes_b, ",;")))
         self.words: dict[str, tuple[str, bytes, int]] = {}
 
-    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
-        """Ids and end offsets of both vocabularies' tokens of a text that starts
-        with a space; None where they don't spell the text."""
-        a = self.byte_level.encode_ordinary(text)
-        b = self.pieces.encode(text[1:], num_threads=1)
-        raw = text.encode()
+    def tokens(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
+        """Ids and end offsets of both vocabularies' tokens of consecutive words; None
+        where they don't spell the words."""
+        texts = ["".join(words[i:i + TOGETHER]) for i in range(0, len(words), TOGETHER)]
+        a = list(chain.from_iterable(map(self.byte_level.encode_ordinary, texts)))
+        b = list(chain.from_iterable(self.pieces.encode([t[1:] for t in texts], num_threads=1)))
+        raw = "".join(texts).encode()
         if (b"".join(map(self.bytes_a.__getitem__, a)) != raw
                 or b"".join(map(self.bytes_b.__getitem__, b)) != raw):
             return None
@@ -130,7 +140,7 @@ class TokenPair:
 
     def fragment(self, text: str, start: int, end: int) -> Fragment | None:
         """What the tokens that end after byte ``start`` and up to ``end`` tell."""
-        found = self.tokens(text)
+        found = self.tokens(words_of(text))
         if found is None:
             return None
         a, ends_a, b, ends_b = found
@@ -151,7 +161,7 @@ class TokenPair:
     def learn(self, words: list[str]) -> None:
         """Keep the groups, links and token counts of new words. Words that the
         tokens don't spell are kept as None."""
-        found = self.tokens("".join(words))
+        found = self.tokens(words)
         if found is None:
             if len(words) == 1:
                 self.words[words[0]] = None
@@ -179,9 +189,7 @@ class TokenPair:
     def align(self, texts: list[str]) -> Iterator[tuple[str, bytes, int, int] | None]:
         """Groups, links and the two token counts of each text; None where its
         tokens don't spell it."""
-        split = [WORD_START.split(" " + text) if text else [] for text in texts]
-        # The space that a split takes away starts the word after it.
-        split = [own[:1] + [" " + w for w in own[1:]] for own in split]
+        split = [words_of(" " + text) if text else [] for text in texts]
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
         fresh = set().union(*split).difference(self.words)
@@ -294,7 +302,8 @@ def aligned_texts(docs: DataFrame, byte_file: bytes, piece_file: bytes, size: in
     done = None
     while True:
         path = scratch_path(spark, "aligned")
-        fragments.write.option("compression", "zstd").parquet(path)
+        # Small row groups, because a task holds one of them.
+        fragments.write.options(**{"compression": "zstd", "parquet.block.size": 16 << 20}).parquet(path)
         fragments = spark.read.schema(ROW_SQL).parquet(path)
         ready = fragments.where("parts = 1")
         done = ready if done is None else done.unionByName(ready)
