@@ -31,7 +31,7 @@ REACH = 1 << 12     # bytes around the end of a range to look for a word's end
 FAN = 8             # fragments joined at a time
 TEXTS = 200         # texts tokenised at a time
 TOGETHER = 64       # words in one call of a library; its agenda slows down as it grows
-KEPT_WORDS = 200_000
+KEPT_WORDS = 120_000
 
 # How byte-level vocabularies split a text before they merge bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -281,9 +281,11 @@ def aligned_texts(docs: DataFrame, byte_file: bytes, piece_file: bytes, size: in
     def ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = TokenPair(byte_file, piece_file)
         for batch in batches:
-            for r in batch.to_pylist():
+            for r in (row for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
                 found = pair.fragment(r["text"], r["start"], r["end"])
                 own = found or START
+                if r["part"] == 0:  # a text starts with a group
+                    own = join(START, own)
                 # Each link ends a group; the tokens are counted as they are written.
                 n_a, n_b = (len(head) + len(tail) for head, tail in
                             ((own.head_a, own.tail_a), (own.head_b, own.tail_b)))
@@ -313,17 +315,11 @@ def aligned_texts(docs: DataFrame, byte_file: bytes, piece_file: bytes, size: in
         fragments = (fragments.groupBy("doc_id", "text_key", F.expr(f"part div {FAN}"))
                      .applyInArrow(joined_parts, ROW_SQL))
 
-    def finished(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = []
-        for r in batch.to_pylist():
-            own = join(START, Fragment(*list(r.values())[8:])) if r["spelt"] else START
-            rows += [(r["doc_id"], *((r["n_a"], r["n_b"]) if r["spelt"] else (0, 0)),
-                      own.closed[:-1], own.links)] * r["copies"]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 5, (
-                pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()))],
-            names=["doc_id", "n_a", "n_b", "groups", "links"])
-    return per_batch(done, finished, "doc_id long, n_a long, n_b long, groups string, links binary")
+    spelt = lambda column, nothing: F.when(F.col("spelt"), F.col(column)).otherwise(F.lit(nothing)).alias(column)
+    return done.select(
+        "doc_id", spelt("n_a", 0), spelt("n_b", 0), spelt("closed", "").alias("groups"),
+        spelt("links", b""), F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    ).select("doc_id", "n_a", "n_b", F.regexp_replace("groups", ";$", "").alias("groups"), "links")
 
 
 def link_counts(aligned: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -364,15 +360,14 @@ def align_tokenizers(docs: DataFrame, byte_file: str, piece_file: str,
     aligned = aligned_texts(docs, Path(byte_file).read_bytes(), Path(piece_file).read_bytes(), size)
     links, counts, best = link_counts(aligned)
 
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        own = batch.column("links").to_pylist()
-        sizes = np.array([len(x) // 8 for x in own], np.int64)
+    @F.arrow_udf("n_best long, count_sum long")
+    def rated(column: pa.Array) -> pa.Array:
+        own = column.to_pylist()
         place = np.searchsorted(links, np.frombuffer(b"".join(own), np.int64))
-        ends = np.append(0, np.cumsum(sizes))
-        n_best, total = (np.append(0, np.cumsum(x[place]))[ends] for x in (best.astype(np.int64), counts))
-        return pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in ("doc_id", "n_a", "n_b", "groups")), pa.array(sizes),
-             pa.array(sizes), pa.array(np.diff(n_best)), pa.array(np.diff(total))],
-            names=["doc_id", "n_a", "n_b", "groups", "n_groups", "n_links", "n_best", "count_sum"])
-    return per_batch(aligned, work, "doc_id long, n_a long, n_b long, groups string, n_groups long, "
-                                    "n_links long, n_best long, count_sum long")
+        ends = np.append(0, np.cumsum([len(x) // 8 for x in own], dtype=np.int64))
+        sums = [np.diff(np.append(0, np.cumsum(x[place]))[ends]) for x in (best.astype(np.int64), counts)]
+        return pa.StructArray.from_arrays([pa.array(x) for x in sums], names=["n_best", "count_sum"])
+
+    n_links = (F.octet_length("links") / 8).cast("long")
+    return aligned.withColumn("rated", rated("links")).select(
+        "doc_id", "n_a", "n_b", "groups", n_links.alias("n_groups"), n_links.alias("n_links"), "rated.*")
