@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from signalyard.llm.arrays import BYTE_CODES, Hashes, per_batch, raw_bytes
 from signalyard.llm.languages import fold
+from signalyard.session import scratch_path
 
 SAMPLE = 10_000     # labelled texts to learn from, at most on average
 VOCABULARY = 600  # words and beginnings that the model weighs
@@ -64,31 +65,25 @@ def swaps() -> dict[int, int]:
     return {a: b for line in lines for a, b in zip(line, line[1:] + line[:1])}
 
 
-def fit(sets: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Vocabulary (sorted hashes), a weight for each word, and the bias."""
-    every_word = np.concatenate(sets)
-    owner_toxic = np.repeat(toxic, [len(s) for s in sets])
-    words, place, every = np.unique(every_word, return_inverse=True, return_counts=True)
-    bad = np.bincount(place[owner_toxic], minlength=len(words))
-    common = every >= 3
-    words, every, bad = words[common], every[common], bad[common]
-    swapped = swaps()
-    rate = toxic.mean()
-    surprise = (bad - rate * every) / np.sqrt(every * rate * (1 - rate) + 1)
-    groups = np.isin(words, np.array(list(swapped), np.uint64))
-    picked = np.argsort(-np.abs(surprise) - 1e9 * groups, kind="stable")[:VOCABULARY]
-    vocabulary = np.sort(words[picked])
-
-    def presence(s: np.ndarray) -> np.ndarray:
-        return np.isin(vocabulary, s)
-
-    x = np.array([presence(s) for s in sets], np.float32)
-    twins = [(i, np.array([swapped.get(w, w) for w in s.tolist()], np.uint64))
-             for i, s in enumerate(sets) if not swapped.keys().isdisjoint(s.tolist())]
-    change = np.array([presence(s) - x[i] for i, s in twins], np.float32).reshape(-1, len(vocabulary))
-    y = toxic.astype(np.float32)
-    weights, bias = np.zeros(len(vocabulary), np.float32), float(np.log(rate / (1 - rate)))
-    speed, square = np.zeros(len(vocabulary) + 1), np.zeros(len(vocabulary) + 1)
+def fit(known: np.ndarray, present: np.ndarray, weighed: np.ndarray,
+        toxic: np.ndarray) -> tuple[np.ndarray, float]:
+    """A weight for each known word that is ``weighed``, and the bias.
+
+    ``known`` has sorted hashes, ``present`` tells for each text which of them occur.
+    Known words that are not weighed only matter as names of groups to swap."""
+    place = {w: i for i, w in enumerate(known.tolist())}
+    pairs = np.array([(place[a], place[b]) for a, b in swaps().items()
+                      if a in place and b in place], int).reshape(-1, 2)
+    x = present[:, weighed].astype(np.float32)
+    named = present[:, pairs[:, 0]].any(1)
+    swapped = present[named].copy()
+    swapped[:, pairs[:, 0]] = False
+    for a, b in pairs:
+        swapped[:, b] |= present[named, a]
+    change = swapped[:, weighed].astype(np.float32) - x[named]
+    y, rate = toxic.astype(np.float32), toxic.mean()
+    weights, bias = np.zeros(x.shape[1], np.float32), float(np.log(rate / (1 - rate)))
+    speed, square = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
     for step in range(1, 401):  # Adam on the whole sample
         error = (1 / (1 + np.exp(-(x @ weights + bias))) - y).astype(np.float32)
         slope = error @ x / len(y) + 3e-4 * weights
@@ -99,12 +94,12 @@ def fit(sets: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarr
         square = 0.99 * square + 0.01 * slope ** 2
         move = 0.05 * (speed / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
         weights, bias = weights - move[:-1].astype(np.float32), bias - float(move[-1])
-    return vocabulary, weights.astype(np.float64), bias
+    return weights.astype(np.float64), bias
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
-    """Word sets and labels of at most about SAMPLE rows that are not held out,
-    picked by the hash of their id."""
+def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, toxic and the word set of at most about SAMPLE labelled rows that are not
+    held out, picked by the hash of their id."""
     marked = (labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .where(fold() != 2))
     total = marked.count()
@@ -117,11 +112,44 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[np.ndarray
             [batch.column("doc_id"), batch.column("toxic"), pa.array(sets, pa.list_(pa.int64()))],
             names=["doc_id", "toxic", "words"])
 
-    rows = (per_batch(docs.select("doc_id", "text").join(picked, "doc_id")
-                      .select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text"), work,
-                      "doc_id long, toxic int, words array<long>").orderBy("doc_id").toArrow())
-    return ([np.asarray(w.values).view(np.uint64) for w in rows["words"]],
-            np.array(rows["toxic"].to_pylist(), int) > 0)
+    schema = "doc_id long, toxic int, words array<long>"
+    path = scratch_path(docs.sparkSession, "labelled")
+    per_batch(docs.select("doc_id", "text").join(picked, "doc_id").select(
+        "doc_id", (F.col("toxic") > 0).cast("int").alias("toxic"), "text"), work, schema).write.parquet(path)
+    return docs.sparkSession.read.schema(schema).parquet(path)
+
+
+def telling_words(sample: DataFrame, rate: float) -> np.ndarray:
+    """The VOCABULARY words whose share of toxic texts is furthest from the usual
+    ``rate``, by number of deviations, and all names of groups. Words in fewer than
+    three texts are left out."""
+    names = np.array(list(swaps()), np.uint64).view(np.int64).tolist()
+    counts = (sample.select("toxic", F.explode("words").alias("word")).groupBy("word")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("bad")).where("n >= 3"))
+    surprise = F.abs((F.col("bad") - rate * F.col("n")) / F.sqrt(rate * (1 - rate) * F.col("n") + 1))
+    top = counts.orderBy(~F.col("word").isin(names), surprise.desc(), "word").limit(VOCABULARY)
+    return np.sort(top.select("word").toArrow()["word"].to_numpy().view(np.uint64))
+
+
+def learn(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
+    """Vocabulary (sorted hashes), a weight for each word, and the bias. Of each text
+    only a bit for each known word reaches the driver."""
+    total, bad = sample.agg(F.count(F.lit(1)), F.sum("toxic")).first()
+    if not total or bad in (0, total):
+        return np.zeros(0, np.uint64), np.zeros(0), 40.0 if total and bad else -40.0
+    vocabulary = telling_words(sample, bad / total)
+    known = np.union1d(vocabulary, np.array(list(swaps()), np.uint64))
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        bits = [np.packbits(np.isin(known, np.asarray(w.values).view(np.uint64))).tobytes()
+                for w in batch.column("words")]
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"),
+                                           pa.array(bits, pa.binary())], names=["doc_id", "toxic", "bits"])
+    rows = per_batch(sample, work, "doc_id long, toxic int, bits binary").toArrow().sort_by("doc_id")
+    packed = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint8).reshape(total, -1)
+    present = np.unpackbits(packed, axis=1, count=len(known)).astype(bool)
+    weights, bias = fit(known, present, np.isin(known, vocabulary), rows["toxic"].to_numpy() > 0)
+    return vocabulary, weights, bias
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -134,12 +162,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     predicted (1 from THRESHOLD on). NULL and empty texts get the score of a
     text without known words. Without labels of both kinds all scores are the
     share of toxic labels."""
-    sets, toxic = labelled_sample(docs, labels)
-    if 0 < toxic.sum() < len(toxic):
-        vocabulary, weights, bias = fit(sets, toxic)
-    else:
-        vocabulary, weights = np.zeros(0, np.uint64), np.zeros(0)
-        bias = 40.0 if len(toxic) and toxic.all() else -40.0
+    vocabulary, weights, bias = learn(labelled_sample(docs, labels))
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         totals = []

@@ -80,8 +80,11 @@ def test_group_names_do_not_count_as_toxic():
         texts.append(" ".join([*rng.sample(plain, 6), group, *(["vermin"] if bad and i % 3 else [])]))
         toxic.append(bad)
     assert "muslims christians" in GROUPS
-    vocabulary, weights, _ = fit([word_set(t) for t in texts], np.array(toxic))
-    weight = dict(zip(vocabulary.tolist(), weights.tolist()))
+    sets = [word_set(t) for t in texts]
+    known = np.unique(np.concatenate(sets))
+    present = np.array([np.isin(known, s) for s in sets])
+    weights, _ = fit(known, present, np.ones(len(known), bool), np.array(toxic))
+    weight = dict(zip(known.tolist(), weights.tolist()))
     names = [weight[word_hash(w)] for w in ("muslims", "christians")]
     assert abs(names[0] - names[1]) < 0.2 * weight[word_hash("vermin")]
 
