@@ -17,6 +17,16 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     rounds. A few rounds turn any component into a star, and a hub with very
     many neighbours only takes part in minima and joins."""
     spark = links.sparkSession
+    path = scratch_path(spark, "links")
+    links.where("x <> y").select("x", "y").distinct().write.parquet(path)
+    links = spark.read.schema("x long, y long").parquet(path)
+    # Often every x has one y, which is no x itself: stars, whatever their centres.
+    ends = links.select(F.col("x").alias("id"), F.lit(1).alias("n")).unionByName(
+        links.select(F.col("y").alias("id"), F.lit(2).alias("n")).distinct())
+    if ends.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty():
+        stars = links.groupBy("y").agg(F.least(F.min("x"), F.first("y")).alias("component"))
+        members = links.unionByName(stars.select(F.col("y").alias("x"), "y"))
+        return members.join(stars, "y").select(F.col("x").alias("id"), "component").where("id <> component")
     downward = (links.where("x <> y")
                 .select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y")))
     while True:
