@@ -48,13 +48,11 @@ def rolling_volatility(returns: DataFrame, n: int = 20) -> DataFrame:
 def anomaly_scores(vol: DataFrame, threshold: float = 2.0) -> DataFrame:
     """Z-score of each return against its trailing statistics.
 
-    Rows without a volatility are dropped. z is NULL for a NULL return, 0 for
-    a zero volatility; ``is_anomaly`` is abs(z) > threshold and never NULL.
+    Rows without a volatility are dropped. z is 0 for a zero volatility, else NULL
+    for a NULL return; ``is_anomaly`` is abs(z) > threshold and never NULL.
     """
     ret, avg, sd = F.col("daily_return"), F.col("avg_return_20d"), F.col("volatility_20d")
-    z = (F.when(ret.isNull(), F.lit(None).cast("double"))
-          .when(sd == 0, F.lit(0.0))
-          .otherwise((ret - avg) / sd))
+    z = F.when(sd == 0, F.lit(0.0)).otherwise((ret - avg) / sd)
     return (vol.where(sd.isNotNull())
                .withColumn("z_score", z)
                .withColumn("is_anomaly",

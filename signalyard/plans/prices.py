@@ -113,8 +113,7 @@ WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 20 PRECEDING AND 1 P
 
 ANOMALY_SCORES_SQL = f"""
 WITH v AS ({ROLLING_VOLATILITY_SQL}),
-z AS (SELECT *, CASE WHEN daily_return IS NULL THEN NULL
-                     WHEN volatility_20d = 0 THEN 0.0
+z AS (SELECT *, CASE WHEN volatility_20d = 0 THEN 0.0
                      ELSE (daily_return - avg_return_20d) / volatility_20d END AS z_score
       FROM v WHERE volatility_20d IS NOT NULL)
 SELECT *, coalesce(abs(z_score) > 2.0, false) AS is_anomaly FROM z

@@ -13,6 +13,7 @@ from signalyard.operators import feed as G
 from signalyard.operators import staging as S
 from signalyard.plans import ingest, macro, prices
 from signalyard.sources import filings as SF
+from signalyard.sources.tables import read_table
 
 # Made-up filing text.
 LONG = "Demand may weaken. " * 6000 + "The last risk is rain."
@@ -40,6 +41,57 @@ def test_sections_are_whole(spark):
     assert got["b", "other"] == "No headings. " * 9000
 
 
+def sections_of(spark, pages: dict[str, str]) -> dict[tuple[str, str], str]:
+    """Sections of made-up pages, through the HTML cleaning."""
+    rows = spark.createDataFrame(list(pages.items()), "accession_number string, html string")
+    return {(r[0], r[1]): r[2] for r in D.extract_sections(D.html_to_text(rows)).collect()}
+
+
+def test_headings_in_several_tags_and_on_several_pages(spark):
+    got = sections_of(spark, {
+        "split": "<b>Item 1A.</b> <b>Risk Factors</b><p>It may rain.</p><p>Item 7.</p><p>Management's "
+                 "Discussion</p><p>Sales grew.</p><p>Item 8.</p><p>Statements</p>",
+        "continued": "<p>Item 1. Business</p><p>We sell.</p><p>Item 7. Management's Discussion</p><p>First "
+                     "page.</p><p>Item 7. Management's Discussion (continued)</p><p>Second, longer page.</p>"
+                     "<p>Item 7. Management's Discussion (continued)</p><p>End.</p><p>Item 8. Other</p>",
+        "mention": "<p>Item 1A. Risk Factors</p><p>Rain may fall.</p><p>Item 7 has figures on that.</p><p>Snow "
+                   "may fall too.</p><p>Item 1B. Comments</p><p>None.</p><p>Item 7. Management's Discussion"
+                   "</p><p>Sales grew in all regions, and costs fell.</p>"})
+    assert "It may rain." in got["split", "risk"] and "Sales" not in got["split", "risk"]
+    assert "Sales grew." in got["split", "mdna"] and "Statements" not in got["split", "mdna"]
+    assert all(x in got["continued", "mdna"] for x in ("First page.", "Second, longer page.", "End."))
+    assert "Other" not in got["continued", "mdna"] and "We sell." in got["continued", "business"]
+    assert "Snow may fall too." in got["mention", "risk"] and "Comments" not in got["mention", "risk"]
+    assert "costs fell" in got["mention", "mdna"]
+
+
+def test_contents_and_quarterly_parts(spark):
+    titles = ["Part I", "Item 1. Financial Statements", "Item 2. Management's Discussion", "Part II",
+              "Item 1. Legal Proceedings", "Item 1A. Risk Factors", "Item 6. Exhibits"]
+    texts = ["", "Tables of all kinds.", "Sales grew.", "", "None, in our business.", "It may rain.", "A list."]
+    page = "".join(f"<p>{t} {i}</p>" for i, t in enumerate(titles)) + "".join(
+        f"<p>{title}</p><p>{text}</p>" for title, text in zip(titles, texts))
+    got = sections_of(spark, {"q": page})
+    assert set(got) == {("q", "risk"), ("q", "mdna")}
+    assert got["q", "risk"].split() == "Item 1A. Risk Factors It may rain.".split()
+    assert got["q", "mdna"].split()[-2:] == ["Sales", "grew."]
+
+
+def test_filing_text_ingest_stores_whole_sections(spark, sf001):
+    """The stored chunks of each fetched page join to its sections, whole and once."""
+    store = tempfile.mkdtemp(prefix="signalyard-")
+    stored = ingest.filing_text_ingest(spark, sf001, store=store)
+    pages = ingest.newest_pages(read_table(spark, sf001, "filing_pages")).cache()
+    want = {(r[0], r[1]): r[2] for r in D.extract_sections(D.html_to_text(pages)).collect()}
+    parts: dict[tuple[str, str], list] = {}
+    for r in stored.collect():
+        parts.setdefault((r["accession_number"], r["section"]), []).append((r["chunk_ix"], r["content"]))
+    assert want and len({a for a, _ in want}) == pages.count()
+    assert all("".join(c for _, c in sorted(parts[key])) == body for key, body in want.items())
+    again = ingest.filing_text_ingest(spark, sf001, store=store)
+    assert again.count() == sum(map(len, parts.values()))
+
+
 def test_prompts_hold_whole_texts(spark):
     sections = spark.createDataFrame([("a", "risk", LONG), ("a", "other", "x")],
                                      "accession_number string, section string, body string")

@@ -45,6 +45,13 @@ def test_flat_returns_score_zero_not_anomalous(spark):
     assert not any(by_date(scores, "is_anomaly"))
 
 
+def test_missing_return_after_flat_prices_scores_zero(spark):
+    rows = [("AAA", dt.date(2024, 1, d + 1), 5.0, None if d == 9 else 0.0) for d in range(10)]
+    returns = spark.createDataFrame(rows, "ticker string, date date, close_price double, daily_return double")
+    last = P.anomaly_scores(P.rolling_volatility(returns)).orderBy("date").collect()[-1]
+    assert last["daily_return"] is None and last["z_score"] == 0.0 and not last["is_anomaly"]
+
+
 def test_rsi_warm_up_and_flat_series(spark):
     out = P.rsi(panel(spark, [5.0] * 15))
     vals, states = by_date(out, "rsi_14"), by_date(out, "rsi_state")
