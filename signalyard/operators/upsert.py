@@ -16,7 +16,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str],
@@ -210,6 +210,49 @@ def merge_into(path: str, updates: DataFrame, merge: Callable[[DataFrame, DataFr
     return write_table(merge(current, updates), f"{path}/version={version + 1}", keys)
 
 
+def month_of() -> Column:
+    return F.date_format("date", "yyyy-MM")
+
+
+def stored_months(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table of dated rows at ``path``: the newest version of every month; an
+    empty table before the first write."""
+    columns = StructType([*schema.fields, StructField("month", StringType()),
+                          StructField("version", IntegerType())])
+    try:
+        versions = spark.read.schema(columns).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    newest = versions.groupBy("month").agg(F.max("version").alias("version"))
+    return versions.join(newest, ["month", "version"]).select(*schema.names)
+
+
+def merge_months(path: str, updates: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame],
+                 keys: Sequence[str]) -> DataFrame:
+    """Merge dated ``updates`` into the stored table at ``path`` with ``merge``
+    (stored, updates) and return the table.
+
+    Only months in which the updates bring a row that isn't stored yet get a new
+    version, so a load of one day leaves the files of all other months as they are,
+    and a repeated load writes nothing. There are at most as many months as the
+    calendar has, whatever the number of rows."""
+    spark = updates.sparkSession
+    before = stored_months(spark, path, updates.schema)
+    news = merge(empty_like(spark, updates), updates).subtract(before)
+    months = [r["month"] for r in news.select(month_of().alias("month")).distinct().collect()]
+    if months:
+        touched = month_of().isin(months)
+        try:
+            version = spark.read.parquet(path).agg(F.max("version")).first()[0]
+        except AnalysisException:
+            version = 0
+        (merge(before.where(touched), updates.where(touched))
+         .withColumn("month", month_of()).withColumn("version", F.lit(version + 1))
+         .hint("rebalance", "month").sortWithinPartitions("month", *keys)
+         .write.mode("append").partitionBy("month", "version").parquet(path))
+    return stored_months(spark, path, updates.schema)
+
+
 def load_report(before: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What a load of ``updates`` (one row per key) does to a table: the keys
     added, the keys replaced and the number of rows afterwards, as one row."""

@@ -40,7 +40,7 @@ def quote_ingest_upsert(spark: SparkSession, data_dir: str, store: str | None =
     """Fold every landed quote into the keyed prices table (last write per
     (ticker, date, source) wins) and write it."""
     quotes = read_table(spark, data_dir, "daily_quotes").select(*PRICE_COLUMNS)
-    return W.merge_into(table_in(spark, store, "prices"), quotes, W.upsert_prices, W.PRICE_KEYS)
+    return W.merge_months(table_in(spark, store, "prices"), quotes, W.upsert_prices, W.PRICE_KEYS)
 
 
 def fred_observation_ingest(spark: SparkSession, data_dir: str,
@@ -51,7 +51,7 @@ def fred_observation_ingest(spark: SparkSession, data_dir: str,
     errors = W.quarantine_rows(SO.unusable_payloads(payloads), "series_id", "fetch_observations",
                                "http_status", "body", "requested_at")
     W.append_errors(errors, table_in(spark, store, "ingest_errors"))
-    table = W.merge_into(table_in(spark, store, "observations"), SO.observations_parse(payloads),
+    table = W.merge_months(table_in(spark, store, "observations"), SO.observations_parse(payloads),
                          W.upsert_observations, W.MACRO_KEYS)
     return table.select("variable", "series_id", "geo_id", "date", "value", "source")
 
@@ -59,7 +59,7 @@ def fred_observation_ingest(spark: SparkSession, data_dir: str,
 def macro_conform(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The four conformed national series, upserted into the raw macro table."""
     rows = SM.macro_conform([read_table(spark, data_dir, "macro_points")])
-    return W.merge_into(table_in(spark, store, "raw_macro"), rows, W.upsert_macro,
+    return W.merge_months(table_in(spark, store, "raw_macro"), rows, W.upsert_macro,
                         W.MACRO_KEYS)
 
 
@@ -308,8 +308,9 @@ def store_refresh(spark: SparkSession, data_dir: str, split: dt.datetime = SPLIT
             updates = conform(part)
             fresh = W.write_table(merge(W.empty_like(spark, updates), updates),
                                   scratch_path(spark, name))
-            before, _ = W.stored_table(spark, f"{store}/{name}", fresh.schema)
-            W.merge_into(f"{store}/{name}", fresh, merge, keys)
+            before = W.write_table(W.stored_months(spark, f"{store}/{name}", fresh.schema).select(*keys),
+                                   scratch_path(spark, "keys"))
+            W.merge_months(f"{store}/{name}", fresh, merge, keys)
             reports.append(W.load_report(before, fresh, keys).select(
                 F.lit(name).alias("store"), F.lit(load).alias("load"), "*"))
     return reduce(DataFrame.unionByName, reports)
