@@ -102,3 +102,16 @@ def test_tick_anomalies_do_not_depend_on_chunk_size(spark, sf0001):
     small = sorted(map(tuple, tick_anomalies(msgs, chunk_rows=30).collect()), key=str)
     large = sorted(map(tuple, tick_anomalies(msgs).collect()), key=str)
     assert small == large and small
+
+
+def test_outbox_has_each_alert_for_each_channel(spark):
+    import json
+
+    from signalyard.operators.alerts import alert_outbox
+    alerts = spark.createDataFrame([("t1", "AAA < 5", "price  4\nmean   6"), ("t2", "B", "x & y")],
+                                   "ticker string, title string, body string")
+    out = {(r["ticker"], r["channel"]): json.loads(r["payload"]) for r in alert_outbox(alerts).collect()}
+    assert set(out) == {(t, c) for t in ("t1", "t2") for c in ("chat", "email")}
+    assert out["t1", "chat"]["text"] == "AAA < 5\n> price  4\n> mean   6"
+    assert out["t1", "email"]["subject"] == "AAA < 5" and out["t1", "email"]["text"] == "price  4\nmean   6"
+    assert "AAA &lt; 5" in out["t1", "email"]["html"] and "x &amp; y" in out["t2", "email"]["html"]
