@@ -31,8 +31,13 @@ EMPTY = set("area base br col embed hr img input link meta param source track wb
 ENDED_BY = {"p": set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 "
                      "header hr main nav ol p pre section table ul".split()),
             "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
-            "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "head": {"body"}}
-NAMES = re.compile(r"[a-z]+")
+            "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
+# All that a head can hold; anything else ends it, also without an end tag.
+IN_HEAD = set("base link meta noscript script style template title".split())
+# Parts of class names, ids and roles. "has-sidebar" tells of what is near, not of a sidebar.
+NAMES = re.compile(r"(?:has|with|no|without)[-_][a-z]+|[a-z]+")
+# Features of blocks in what a page itself marks as its main part.
+MARKS = {"in article", "in main", "name main", "name article"}
 
 
 class Blocks(HTMLParser):
@@ -50,7 +55,7 @@ class Blocks(HTMLParser):
         text = " ".join("".join(self.text).split())
         if text:
             above = frozenset().union(*(own for _, own in self.open))
-            inner = next((tag for tag, _ in reversed(self.open) if tag not in INLINE), "none")
+            inner = next((tag for tag, _ in reversed(self.open) if tag not in INLINE), "body")
             words = text.count(" ") + 1
             self.blocks.append((text, [
                 *above, f"leaf {inner}", f"words {min(6, words.bit_length())}",
@@ -58,11 +63,17 @@ class Blocks(HTMLParser):
                 "sign" if "©" in text else "no sign", "stop" if text[-1] in ".!?" else "no stop"]))
         self.text, self.linked = [], 0
 
+    def leave_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.close_to(len(self.open) - 1)
+
     def close_to(self, depth: int) -> None:
         self.silent -= sum(tag in SILENT for tag, _ in self.open[depth:])
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self.leave_head()
         if tag not in INLINE:
             self.end_block()
             for depth in range(len(self.open) - 1, -1, -1):
@@ -78,6 +89,9 @@ class Blocks(HTMLParser):
             return
         names = {f"name {n}" for key, value in attrs if key in ("class", "id", "role") and value
                  for n in NAMES.findall(value.lower())}
+        # Every page has these two, written or not.
+        if tag in ("html", "body"):
+            return
         self.open.append((tag, frozenset(names if tag in INLINE else names | {f"in {tag}"})))
         self.silent += tag in SILENT
 
@@ -90,6 +104,8 @@ class Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self.leave_head()
         if not self.silent:
             self.text.append(data)
             if any(tag == "a" for tag, _ in self.open[-3:]):
@@ -101,7 +117,18 @@ def blocks_of(html: str) -> list[tuple[str, list[str]]]:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.blocks
+    return with_surroundings(parser.blocks)
+
+
+def with_surroundings(blocks: list[tuple[str, list[str]]]) -> list[tuple[str, list[str]]]:
+    """Adds what a block's own tags and names don't tell: the lengths and links of the
+    blocks beside it, and whether the page marks an article that the block is not in."""
+    marked = [not MARKS.isdisjoint(features) for _, features in blocks]
+    shapes = [[f for f in features if f.startswith(("words ", "links "))] for _, features in blocks]
+    shapes = [["edge"], *shapes, ["edge"]]
+    return [(text, [*features, *(f"before {f}" for f in shapes[i]), *(f"after {f}" for f in shapes[i + 2]),
+                    "marked" if marked[i] else "beside the marked" if any(marked) else "none marked"])
+            for i, (text, features) in enumerate(blocks)]
 
 
 class BlockLabeller:
@@ -129,7 +156,7 @@ class BlockLabeller:
 
 
 @cache
-def trained_labeller(pages: int = 600, rounds: int = 150, seed: int = 4) -> BlockLabeller:
+def trained_labeller(pages: int = 600, rounds: int = 300, seed: int = 4) -> BlockLabeller:
     """Fit the field to labelled pages: the gradient is what the labels hold
     less what the model expects, by the forward-backward algorithm on all pages
     at once."""

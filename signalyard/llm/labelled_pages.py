@@ -12,7 +12,13 @@ import random
 
 ARTICLES = ("<article>", "<main>", '<main><article class="post">', '<div class="content">',
             '<div id="article-body">', '<section class="story text">', '<div class="entry-content">',
-            '<div role="main">')
+            '<div role="main">', '<div class="post-body">', '<div id="story">', "<section>", "<div>", "<div>",
+            "<div><div>", "", "")
+# Around the whole page or the article alone; their names tell nothing of a block.
+WRAPPERS = ("", "", "", "<div>", '<div class="page"><div class="row">', '<div class="has-sidebar">',
+            '<div id="wrapper">', '<div class="site container">', '<div class="layout with-menu"><div>',
+            '<div class="column left">', '<section class="wrap">')
+HEADS = ("<html><head><title>t</title></head><body>", "<html><head><title>t</title>", "<title>t</title>", "<body>")
 OUTSIDE = ("<nav>", "<header>", "<footer>", "<aside>", "<form>", '<div class="ad">',
            '<div class="advert banner">', '<div class="sidebar">', '<div id="comments">',
            '<section class="comments">', '<div class="comment reply">', '<div class="cookie notice">',
@@ -30,7 +36,7 @@ def sentence(rng: random.Random) -> str:
 
 
 def closing(opening: str) -> str:
-    return "".join(f"</{part.split()[0].strip('<>')}>" for part in reversed(opening.split("><")))
+    return "".join(f"</{part.split()[0].strip('<>')}>" for part in reversed(opening.split("><")) if part)
 
 
 def boilerplate(rng: random.Random, labels: list[bool]) -> str:
@@ -51,9 +57,10 @@ def boilerplate(rng: random.Random, labels: list[bool]) -> str:
 def labelled_page(rng: random.Random) -> tuple[str, list[bool]]:
     """A page and, for each of its text blocks in order, whether it is article."""
     labels: list[bool] = []
-    page = ["<html><head><title>t</title></head><body>"]
+    outer, inner = rng.choice(WRAPPERS), rng.choice(WRAPPERS)
+    page = [rng.choice(HEADS), outer]
     page += [boilerplate(rng, labels) for _ in range(rng.randint(0, 4))]
-    opening = rng.choice(ARTICLES)
+    opening = inner + rng.choice(ARTICLES)
     page.append(opening)
     for _ in range(rng.choice((1, 2, 5, 12, 25))):
         tag = rng.choice(INSIDE)
@@ -63,4 +70,4 @@ def labelled_page(rng: random.Random) -> tuple[str, list[bool]]:
             page.append(boilerplate(rng, labels))
     page.append(closing(opening))
     page += [boilerplate(rng, labels) for _ in range(rng.randint(0, 4))]
-    return "".join(page) + "</body></html>", labels
+    return "".join(page) + closing(outer) + "</body></html>", labels

@@ -6,12 +6,13 @@ import html
 import os
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
 import sentencepiece
 
-from signalyard.llm.extraction import extract_main_text, trained_labeller
+from signalyard.llm.extraction import BlockLabeller, extract_main_text, main_text, trained_labeller
 from signalyard.llm.labelled_pages import labelled_page
 from signalyard.llm.languages import identify_languages
 from signalyard.llm.mixing import fit_budget, mix_sources, share_out
@@ -116,6 +117,30 @@ def test_labelling_of_unseen_made_up_pages():
     assert right >= 0.98 * total
 
 
+@pytest.mark.parametrize("start", ["<html><head><title>t</title></head><body>", "<head><title>t</title>", "<p>"])
+@pytest.mark.parametrize("container", [
+    "<article>", '<div class="page"><div class="row"><article class="post">', '<div class="has-sidebar"><article>',
+    "<div>", '<div id="story">', ""])
+def test_pages_of_any_layout_keep_all_paragraphs(container, start):
+    """Made-up pages, with and without the ends of head and containers."""
+    paragraphs = [f"Paragraph {i} tells what happened in the town on that day." for i in range(8)]
+    page = (f'{start}<ul class="menu"><li><a href="/">Home</a><li><a href="/n">News</a></ul>{container}'
+            + "".join(f"<p>{p}</p>" for p in paragraphs)
+            + "".join(f"</{part.split()[0]}>" for part in reversed(container.strip("<>").split("><")) if part)
+            + "<footer>&copy; The Town Paper</footer>")
+    assert main_text(page, trained_labeller()).split("\n") == paragraphs
+
+
+def test_labelling_has_the_greatest_weight_of_all():
+    rng = np.random.default_rng(8)
+    for size in [0, 1, 2, 5, 8] * 6:
+        own, pairs = rng.normal(size=size), rng.normal(size=(2, 2))
+        labeller = BlockLabeller({str(i): w for i, w in enumerate(own.tolist())}, pairs)
+        best = max(product((0, 1), repeat=size), key=lambda labels: own @ np.array(labels, float)
+                   + sum(pairs[a, b] for a, b in zip(labels, labels[1:])))
+        assert labeller.label([("", [str(i)]) for i in range(size)]) == [bool(x) for x in best]
+
+
 def test_page_texts(spark, sf001):
     pages = spark.read.parquet(os.path.join(sf001, "pages.parquet"))
     got = by_id(extract_main_text(pages))
