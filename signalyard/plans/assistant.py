@@ -87,19 +87,25 @@ def route_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _routes(SignalBuild(spark, data_dir))
 
 
-def question_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per question, the fact lines of its tickers and topics."""
-    return _contexts(SignalBuild(spark, data_dir))
+def _build(spark: SparkSession, data_dir: str, feed: str | None) -> SignalBuild:
+    b = SignalBuild(spark, data_dir)
+    if feed is not None:
+        b.feed = spark.read.parquet(feed)
+    return b
 
 
-def chat_prompts(spark: SparkSession, data_dir: str, level: str = "intermediate") -> DataFrame:
-    """Prompts with preamble, recent history and the question."""
-    b = SignalBuild(spark, data_dir)
-    turns = b.table("chat_turns")
-    routes = C.route_questions(turns, b.table("ticker_master"))
-    facts = C.ticker_facts(T.latest_price_change(b.closes), b.narratives,
-                           b.table("ticker_master")).unionByName(topic_facts(b))
-    return C.chat_prompts(turns, C.question_context(routes, facts), level)
+def question_context(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
+    """Per question, the fact lines of its tickers and topics. The newest signals
+    come from the table written at ``feed``; only without one is the feed computed."""
+    return _contexts(_build(spark, data_dir, feed))
+
+
+def chat_prompts(spark: SparkSession, data_dir: str, level: str = "intermediate",
+                 feed: str | None = None) -> DataFrame:
+    """Prompts with preamble, recent history and the question; ``feed`` as in
+    :func:`question_context`."""
+    b = _build(spark, data_dir, feed)
+    return C.chat_prompts(b.table("chat_turns"), _contexts(b), level)
 
 
 def price_macro_feed(b: SignalBuild, sectors: bool = False) -> DataFrame:
