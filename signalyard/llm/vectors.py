@@ -81,17 +81,20 @@ def linked_in_block(batches: Iterable[pa.RecordBatch], cosine: float) -> Iterato
 
     Rows come by block, its own vectors first. Returns per visitor how many
     vectors it links with, and for everything linked in the block one member
-    (``peer``) that stands for the whole connected part."""
-    block, own, ids, weights, peers = None, [], None, None, None
+    (``peer``) that stands for the whole connected part. A held vector that does not
+    visit the cell of its visitor would miss their link, so it is counted here."""
+    block, own, ids, weights, peers, cells, missed = None, [], None, None, None, None, None
 
     def stacked(entries: list[tuple]) -> np.ndarray:
         return np.frombuffer(b"".join(e[2] for e in entries)).reshape(len(entries), -1)
 
     def answer(visitors: list[tuple]) -> tuple[list, list, list]:
-        nonlocal ids, weights, peers, own
+        nonlocal ids, weights, peers, own, cells, missed
         if isinstance(own, list):
             ids = np.array([o[0] for o in own], np.int64)
             weights = np.array([o[1] for o in own], np.int64)
+            cells = np.array([o[3] for o in own], np.int64)
+            missed = np.zeros(len(ids), np.int64)
             own = stacked(own)
             peers = np.arange(len(ids))
         if not len(ids):
@@ -102,7 +105,9 @@ def linked_in_block(batches: Iterable[pa.RecordBatch], cosine: float) -> Iterato
         links = near @ weights
         hit = np.flatnonzero(links)
         for row in hit:
-            joined = np.unique(peers[near[row]])
+            held = np.flatnonzero(near[row])
+            missed[held[(cells[held] != visitors[row][3][0]).all(1)]] += visitors[row][1]
+            joined = np.unique(peers[held])
             if len(joined) > 1:
                 peers[np.isin(peers, joined)] = joined[0]
         peer = [ids[peers[near[row].argmax()]] for row in hit]
@@ -117,7 +122,7 @@ def linked_in_block(batches: Iterable[pa.RecordBatch], cosine: float) -> Iterato
         """Links of the block's own vectors with those that stand for them."""
         if ids is None or not len(ids):
             return [], [], []
-        return ids.tolist(), ids[peers].tolist(), [0] * len(ids)
+        return ids.tolist(), ids[peers].tolist(), missed.tolist()
 
     waiting: list[tuple] = []
     for batch in batches:
@@ -128,7 +133,7 @@ def linked_in_block(batches: Iterable[pa.RecordBatch], cosine: float) -> Iterato
                     out.append(answer(waiting))
                 out.append(inner())
                 block, own, ids, waiting = row["block"], [], None, []
-            entry = row["id"], row["copies"], row["unit"]
+            entry = row["id"], row["copies"], row["unit"], row["cells"]
             if row["visits"]:
                 waiting.append(entry)
                 if len(waiting) == 1024:
@@ -143,8 +148,9 @@ def linked_in_block(batches: Iterable[pa.RecordBatch], cosine: float) -> Iterato
 def near_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.995) -> DataFrame:
     """Per row of ``vectors`` its links and its group of near-duplicates.
 
-    ``vectors`` needs vec_id (unique, not null), embedding (array of numbers)
-    and label; other columns are ignored. Vectors link when their labels are
+    ``vectors`` needs vec_id (not null), embedding (array of numbers) and label;
+    other columns are ignored. Rows with the same vec_id are one vector and come back
+    as often. Vectors link when their labels are
     equal and not NULL and their cosine in double precision is at least
     ``cosine``. Vectors that are NULL, empty, all zero or hold a NULL or
     non-finite component link with nothing. Returns vec_id, n_links,
@@ -160,7 +166,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.995
         & F.exists("v", lambda x: x != 0))
     path = scratch_path(spark, "vectors")
     usable.groupBy("label", "v").agg(F.min("vec_id").alias("id"),
-                                     F.count(F.lit(1)).alias("copies")).write.parquet(path)
+                                     F.count_distinct("vec_id").alias("copies")).write.parquet(path)
     distinct = spark.read.parquet(path)
 
     def to_unit(v: np.ndarray) -> np.ndarray:
@@ -209,11 +215,12 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.995
         F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
     held = home.join(blocks, ["kind", "cell"]).select(
         F.concat_ws("/", "kind", "cell", F.pmod(F.xxhash64("id"), "blocks")).alias("block"),
-        F.lit(0).alias("visits"), "id", "copies", "unit")
-    asking = (placed.withColumn("cell", F.explode("cells")).join(blocks, ["kind", "cell"])
+        F.lit(0).alias("visits"), "id", "copies", "unit", "cells")
+    asking = (placed.select("kind", "id", "copies", "unit", F.slice("cells", 1, 1).alias("home"),
+                            F.explode("cells").alias("cell")).join(blocks, ["kind", "cell"])
               .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select(F.concat_ws("/", "kind", "cell", F.col("part").cast("long")).alias("block"),
-                      F.lit(1).alias("visits"), "id", "copies", "unit"))
+                      F.lit(1).alias("visits"), "id", "copies", "unit", F.col("home").alias("cells")))
     path = scratch_path(spark, "vector-links")
     dealt_by(held.unionByName(asking), "block", "visits").mapInArrow(
         lambda rows: linked_in_block(rows, cosine), "x long, y long, links long") \
@@ -226,7 +233,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.995
              .join(groups, "id", "left")
              .select("label", "v", F.coalesce("component", "id").alias("component_id"),
                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    linked = usable.join(known, ["label", "v"]).select("vec_id", "n_links", "component_id")
+    linked = usable.join(known, ["label", "v"]).groupBy("vec_id").agg(
+        F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
     return (vectors.select("vec_id").join(linked, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
