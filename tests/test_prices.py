@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from signalyard.operators import prices as P
+from signalyard.operators import staging
 
 D0 = dt.date(2024, 1, 1)
 
@@ -118,3 +119,15 @@ def test_one_pass_indicators_equal_the_separate_jobs(spark, sf001):
             "crossover_event", "high_52w", "drawdown_pct", "drawdown_state"]
     assert one.select(*cols).exceptAll(sep.select(*cols)).count() == 0
     assert one.count() == sep.count()
+
+
+def test_price_panel_has_more_partitions_for_larger_tables(spark, monkeypatch):
+    rows = spark.createDataFrame(
+        [(f"T{i}", dt.date(2026, 1, 1 + d), "post-market_close_adjusted", float(i + d))
+         for i in range(40) for d in range(10)],
+        "ticker string, date date, variable string, value double")
+    want = sorted(staging.ohlcv_pivot(rows, only="close_price").collect())
+    monkeypatch.setattr(staging, "TASK_ROWS", 4)
+    split = staging.ohlcv_pivot(rows, only="close_price")
+    assert split.rdd.getNumPartitions() == 100
+    assert sorted(split.collect()) == want and len(want) == 400
