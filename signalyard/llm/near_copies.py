@@ -4,17 +4,17 @@ Each of several hash functions picks the few phrases of a text with the smallest
 hashes. A sketch is two of them in text order. Phrases carry an occurrence number,
 so repeats count. Two texts are likely to share a sketch if one turns into the other
 by few edits, which a set of phrases alone does not tell. Texts that share a sketch
-are aligned word by word to confirm.
+are aligned word by word to confirm: first with leaders that they have in common, then
+with every text that has enough words in common with them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.llm.arrays import Hashes, mixed, per_batch, word_symbols
@@ -24,23 +24,27 @@ from signalyard.session import scratch_path
 PHRASE = 5          # words
 HASHES = 20         # hash functions
 MINIMA = 3          # phrases that each picks; any two of them make a sketch
-SKETCHES = HASHES * MINIMA * (MINIMA - 1) // 2
 SIMILARITY = 0.8
-MET = "x long, y long, unsure boolean, shared array<struct<part: long, joined: long, turn: int, key: long>>"
+BINS = 256          # word counts that outline a text
+BLOCK = 2000        # texts around one word whose bags are compared in one go
 SEEDS = mixed(np.arange(101, 101 + HASHES, dtype=np.uint64))[:, None]
 
 
-def order_sketches(words: np.ndarray) -> np.ndarray:
-    """The text's order-aware sketches, one 64-bit value each. Texts of fewer
-    words than a phrase form a single phrase."""
-    phrases = Hashes(words).every(min(PHRASE, len(words)))
-    order = np.argsort(phrases, kind="stable")
-    ranked = phrases[order]
+def numbered(values: np.ndarray) -> np.ndarray:
+    """The values, not none, mixed with how often each came before, so that repeats differ."""
+    order = np.argsort(values, kind="stable")
+    ranked = values[order]
     first = np.concatenate([[True], ranked[1:] != ranked[:-1]])
     place = np.arange(len(ranked))
     occurrence = np.empty(len(ranked), np.uint64)
     occurrence[order] = place - np.maximum.accumulate(np.where(first, place, 0))
-    labelled = mixed(phrases + mixed(occurrence + np.uint64(1)))
+    return mixed(values + mixed(occurrence + np.uint64(1)))
+
+
+def order_sketches(words: np.ndarray) -> np.ndarray:
+    """The text's order-aware sketches, one 64-bit value each. Texts of fewer
+    words than a phrase form a single phrase."""
+    labelled = numbered(Hashes(words).every(min(PHRASE, len(words))))
     values = mixed(labelled ^ SEEDS)
     take = min(MINIMA, len(labelled))
     least = (np.argpartition(values, take - 1, axis=1)[:, :take] if take < len(labelled)
@@ -104,9 +108,14 @@ def bag_difference(a: np.ndarray, b: np.ndarray) -> int:
     return int(max(extra[extra > 0].sum(), -extra[extra < 0].sum()))
 
 
+def most_edits(words: int | np.ndarray) -> np.ndarray:
+    """Edits that near texts may differ by if the longer one has so many words."""
+    return np.floor((1 - SIMILARITY) * np.asarray(words) + 1e-9).astype(np.int64)
+
+
 def are_near(a: bytes, b: bytes) -> bool:
     x, y = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
-    most = int((1 - SIMILARITY) * max(len(x), len(y)) + 1e-9)
+    most = int(most_edits(max(len(x), len(y))))
     return bag_difference(x, y) <= most and edits(x, y, most) is not None
 
 
@@ -151,28 +160,101 @@ def confirmed(pairs: DataFrame, codes: DataFrame) -> DataFrame:
     return per_batch(both.select("x", "y", "a", "b"), work, "x long, y long, near boolean")
 
 
-def written_crowds(rows: DataFrame) -> DataFrame:
-    """The rows (x, part, turn, key) whose key texts of several parts share, with
-    ``size``, the number of these texts, written and read back."""
-    crowded = (rows.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("part").alias("low"),
-                                       F.max("part").alias("high"))
-               .where("low < high").select("key", "size"))
-    path = scratch_path(rows.sparkSession, "candidates")
-    rows.join(crowded, "key").select("x", "part", "turn", "key", "size").write.parquet(path)
-    return rows.sparkSession.read.schema(
-        "x long, part long, turn int, key long, size long").parquet(path)
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written and read back."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def going_on(following: Column | None, agreed: int, more: int) -> Callable[[Column], Column]:
-    """How a sketch that a text shared with its leader goes on: in the leader's part if
-    both are near, and under a key that also tells the ``more`` sketches after it."""
-    def row(shared: Column) -> Column:
-        key = shared["key"]
-        if following is not None:
-            key = F.xxhash64(key, F.slice(following, shared["turn"] + agreed + 1, F.lit(more)))
-        part = F.when(F.col("near"), shared["joined"]).otherwise(shared["part"])
-        return F.struct(part.alias("part"), shared["turn"].alias("turn"), key.alias("key"))
-    return row
+def undecided(rows: DataFrame, least: int) -> DataFrame:
+    """The rows whose key at least so many texts share, not all of one part."""
+    mixed_keys = (rows.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("part").alias("low"),
+                                          F.max("part").alias("high"))
+                  .where((F.col("low") < F.col("high")) & (F.col("size") >= least)).select("key", "size"))
+    return rows.drop("size").join(mixed_keys, "key")
+
+
+def bag(codes: np.ndarray) -> np.ndarray:
+    """How many of the words fall into each of a few bins. Beyond 255 they don't count."""
+    bins = (mixed(codes.astype(np.uint64)) % np.uint64(BINS)).astype(np.int64)
+    return np.minimum(np.bincount(bins, minlength=BINS), 255).astype(np.uint8)
+
+
+def outlines(texts: DataFrame) -> DataFrame:
+    """Per text (x, part, codes) its number of words ``n``, the words with their occurrence
+    numbers and the bag."""
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        codes = [np.frombuffer(c.as_py(), np.uint32).astype(np.uint64) for c in batch.column("codes")]
+        return pa.RecordBatch.from_arrays(
+            [batch.column("x"), batch.column("part"), pa.array([len(c) for c in codes], pa.int64()),
+             pa.array([numbered(c).view(np.int64) for c in codes], pa.list_(pa.int64())),
+             pa.array([bag(c).tobytes() for c in codes], pa.binary())], names=["x", "part", "n", "words", "bag"])
+    return per_batch(texts.select("x", "part", "codes"), work,
+                     "x long, part long, n long, words array<long>, bag binary")
+
+
+def alike(part: np.ndarray, n: np.ndarray, bags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all pairs from different parts whose bags leave it open that they are near."""
+    _, own, count = np.unique(part, return_inverse=True, return_counts=True)
+    order = np.lexsort((own, count[own]))       # the largest part last: it needs no turn
+    own, n, bags = own[order], n[order], bags[order]
+    sums = bags.sum(1, dtype=np.int64)
+    ends = np.append(np.flatnonzero(own[1:] != own[:-1]) + 1, len(own))
+    a, b = [], []
+    for start, end in zip(np.append(0, ends[:-2]), ends[:-1]):
+        for i in range(start, end):
+            either = np.maximum(bags[i], bags[end:]).sum(1, dtype=np.int64)
+            apart = either - np.minimum(sums[i], sums[end:])
+            hits = end + np.flatnonzero(apart <= most_edits(np.maximum(n[i], n[end:])))
+            a.append(np.full(len(hits), i))
+            b.append(hits)
+    return order[np.concatenate(a)], order[np.concatenate(b)]
+
+
+def with_common_words(texts: DataFrame) -> DataFrame:
+    """For the texts (x, part, codes) all ``others`` from different parts, with greater x, that
+    may be near. No near pair is missing.
+
+    Near texts have all but a fifth of their words in common. So, with all words in one
+    order, they share one among the first fifth and one more of each text's. The rarest words
+    come first, which texts around a common passage hardly share. Texts that share such a
+    word are compared by their bags, in blocks if they are many."""
+    texts = written(outlines(texts), "outlines")
+    words = texts.select("x", "n", F.explode("words").alias("word"))
+    shared = words.groupBy("word").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    first = F.floor(F.col("n") * (1 - SIMILARITY) + 1e-9) + 1 - (F.col("n") - F.size("known"))
+    rare = (words.join(shared, "word").groupBy("x", "n")
+            .agg(F.sort_array(F.collect_list(F.struct("texts", "word"))).alias("known"))
+            .select("x", F.explode(F.slice("known", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))).alias("w"))
+            .select("x", F.col("w.word").alias("key")))
+    met = undecided(rare.join(texts.select("x", "part"), "x"), 2)
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("x"), blocks).cast("int")
+    cells = F.transform(F.sequence(F.lit(0), blocks - 1),
+                        lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
+    groups = (met.select("x", "key", F.explode(cells).alias("cell"))
+              .join(texts.select("x", "part", "n", "bag"), "x")
+              .groupBy("key", "cell").agg(F.collect_list(F.struct("x", "part", "n", "bag")).alias("texts")))
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        xs, others = [], []
+        for group in batch.column("texts"):
+            x, part, n = (group.values.field(c).to_numpy() for c in ("x", "part", "n"))
+            if (part == part[0]).all():
+                continue
+            bags = np.frombuffer(b"".join(group.values.field("bag").to_pylist()), np.uint8)
+            a, b = alike(part, n, bags.reshape(-1, BINS))
+            if len(a):
+                low, high = np.minimum(x[a], x[b]), np.maximum(x[a], x[b])
+                order = np.argsort(low)
+                own, begin = np.unique(low[order], return_index=True)
+                xs += own.tolist()
+                others += np.split(high[order], begin[1:])
+        return pa.RecordBatch.from_arrays([pa.array(xs, pa.int64()), pa.array(others, pa.list_(pa.int64()))],
+                                          names=["x", "others"])
+    return per_batch(groups.select("texts"), work, "x long, others array<long>").groupBy("x").agg(
+        F.array_distinct(F.flatten(F.collect_list("others"))).alias("others"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -188,60 +270,49 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     All texts that share a sketch are compared with the one among them that
     shares its sketches with most texts: the original rather than one of its
-    edited copies, which need not resemble each other. The others are then compared
-    with the next one in that order. Who is left after that goes on, but meets others
-    only if the following sketches agree too, twice as many each time, so a phrase that many unlike texts share never leads
-    to comparing all pairs of them. Texts that are linked already (of one ``part``) are not compared again, but
-    stay as long as texts that they may link with are left.
+    edited copies, which need not resemble each other. Those not connected with it
+    are led by the next one in that order, as long as this links many. Where texts
+    that share a sketch are still not all connected, every pair of them that has enough words
+    in common is compared. So all near texts that share a sketch end in one group.
 
     Of texts that differ by the full fifth, over nine in ten pairs share a sketch
     (measured on 300 words with scattered edits); closer pairs practically always do."""
-    spark = docs.sparkSession
-    path = scratch_path(spark, "sketches")
-    sketch_table(docs).write.parquet(path)
-    sketched = spark.read.schema("doc_id long, body binary, sketches array<long>").parquet(path)
+    sketched = written(sketch_table(docs), "sketches")
     copies = sketched.groupBy("body").agg(F.min("doc_id").alias("x"))
     singles = sketched.join(copies.select(F.col("x").alias("doc_id")), "doc_id", "left_semi")
-    open_ = singles.select(F.col("doc_id").alias("x"), F.col("doc_id").alias("part"),
-                           F.posexplode("sketches").alias("turn", "key"))
-    open_ = written_crowds(open_)
-    path = scratch_path(spark, "codes")
-    word_codes(docs.join(open_.select(F.col("x").alias("doc_id")).distinct(), "doc_id",
-                         "left_semi")).write.parquet(path)
-    codes = spark.read.schema("doc_id long, codes binary").parquet(path)
-
-    links, agreed, more = None, 1, 0
-    while agreed < 2 * SKETCHES:
-        shared = F.sum("size").over(Window.partitionBy("x"))
-        leaders = (open_.withColumn("rank", -shared).groupBy("key")
-                   .agg(F.min(F.struct("rank", F.col("x").alias("y"), F.col("part").alias("joined")))
-                        .alias("leader"))
+    open_ = undecided(singles.select(F.col("doc_id").alias("x"), F.col("doc_id").alias("part"),
+                                     F.explode(F.array_distinct("sketches")).alias("key")), 2)
+    open_ = written(open_.select("x", "part", "key", F.lit(False).alias("led"),
+                                 (-F.sum("size").over(Window.partitionBy("x"))).alias("rank")), "candidates")
+    codes = written(word_codes(docs.join(open_.select(F.col("x").alias("doc_id")).distinct(), "doc_id",
+                                         "left_semi")), "codes")
+
+    links = None
+    while True:
+        leaders = (open_.where("not led").groupBy("key")
+                   .agg(F.min(F.struct("rank", F.col("x").alias("y"), F.col("part").alias("joined"))).alias("leader"))
                    .select("key", "leader.y", "leader.joined"))
-        # One row for each text and leader, with the sketches they share. Of two texts
-        # only one is left, which has nothing to meet.
-        met = open_.join(leaders, "key").where("x <> y").groupBy("x", "y").agg(
-            F.bool_or(F.col("part") != F.col("joined")).alias("unsure"),
-            F.collect_list(F.when(F.col("size") > 2, F.struct("part", "joined", "turn", "key"))).alias("shared"))
-        path = scratch_path(spark, "met")
-        met.write.parquet(path)
-        met = spark.read.schema(MET).parquet(path)
-        path = scratch_path(spark, "aligned")
-        confirmed(met.where("unsure").select("x", "y"), codes).write.parquet(path)
-        answers = spark.read.schema("x long, y long, near boolean").parquet(path)
+        met = open_.join(leaders, "key").where("part <> joined").select("x", "y").distinct()
+        answers = written(confirmed(met, codes), "aligned")
         found = answers.where("near").select("x", "y")
         links = found if links is None else links.unionByName(found)
-        rest = met.where(F.size("shared") > 0).join(answers, ["x", "y"], "left")
-        following = None
-        if more:
-            rest = rest.join(singles.withColumnRenamed("doc_id", "x"), "x")
-            following = F.concat("sketches", "sketches", "sketches")
-        rest = rest.select("x", F.inline(F.transform("shared", going_on(following, agreed, more))))
-        agreed, more = agreed + more, 2 * more or 1
-        open_ = written_crowds(rest)
-        if open_.isEmpty():
+        asked, near = answers.agg(F.count(F.lit(1)), F.count_if("near")).first()
+        if near * 20 <= asked:
             break
-
-    groups = smallest_reachable(links)
+        parts = written(smallest_reachable(links), "parts")
+        links = parts.select(F.col("id").alias("x"), F.col("component").alias("y"))
+        now = open_.drop("part").join(parts.withColumnRenamed("id", "x"), "x", "left").select(
+            "x", F.coalesce("component", "x").alias("part"), "key", "led", "rank")
+        joined = leaders.join(parts.withColumnRenamed("id", "y"), "y", "left").select(
+            "key", F.coalesce("component", "y").alias("joined"))
+        led = F.col("led") | F.coalesce(F.col("part") == F.col("joined"), F.lit(False))
+        open_ = written(undecided(now, 3).join(joined, "key", "left")
+                        .select("x", "part", "key", led.alias("led"), "rank"), "candidates")
+    # Where only two texts share a sketch, they have been compared.
+    left = (undecided(open_, 3).select("x", "part").distinct().join(codes.withColumnRenamed("doc_id", "x"), "x")
+            .groupBy("x", "part").agg(F.min("codes").alias("codes")))
+    pairs = written(with_common_words(left).select("x", F.explode("others").alias("y")), "pairs")
+    groups = smallest_reachable(links.unionByName(confirmed(pairs, codes).where("near").select("x", "y")))
     members = (sketched.select("doc_id", "body").join(copies, "body")
                .join(groups.withColumnRenamed("id", "x"), "x", "left")
                .groupBy("doc_id").agg(F.min(F.coalesce("component", "x")).alias("group_id")))

@@ -8,6 +8,8 @@ import random
 
 import numpy as np
 
+from signalyard.llm import near_copies
+from signalyard.llm.arrays import word_symbols
 from signalyard.llm.components import smallest_reachable
 from signalyard.llm.exact import build_directory, exact_duplicates
 from signalyard.llm.near_copies import edits, near_duplicates
@@ -144,6 +146,42 @@ def test_recall_where_a_fifth_of_the_words_differ(spark):
     assert all(got[i] == i for i in range(0, 300, 2)) and sum(got[i + 1] == i for i in range(0, 300, 2)) >= 135
 
 
+def test_pairs_in_a_crowd_around_a_passage(spark, monkeypatch):
+    """Made-up pairs of texts. All texts hold one passage, and outside it a pair has no
+    phrase in common, so a pair shares its sketches with many unlike texts."""
+    rng = random.Random(29)
+    fresh = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage = fresh(75)
+    texts = []
+    for _ in range(60):
+        base = fresh(100)
+        copy = [w if at % 4 else f"n{rng.randrange(10**6)}" for at, w in enumerate(base)]
+        texts += [base[:50] + passage + base[50:], copy[:50] + passage + copy[50:]]
+    sketches = [set(near_copies.order_sketches(word_symbols(" ".join(t))).tolist()) for t in texts]
+    meet = [i for i in range(0, 120, 2) if sketches[i] & sketches[i + 1]]
+    assert len(meet) > 50
+    rows = [(i, " ".join(t), 1, "x") for i, t in enumerate(texts)]
+    for block in (2000, 7):
+        monkeypatch.setattr(near_copies, "BLOCK", block)
+        got = {r["doc_id"]: r["group_id"] for r in near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
+        assert all(got[i] == got[i + 1] == i for i in meet)
+
+
+def test_bags_leave_no_near_pair_out():
+    """Made-up texts of few different words, some nearly equal."""
+    rng = random.Random(31)
+    texts = [[rng.randrange(30) for _ in range(rng.randint(8, 40))] for _ in range(12)]
+    texts += [changed(rng, t, 0.1) for t in texts * 3]
+    codes = [np.array([hash(w) % 10**6 for w in t], np.uint32) for t in texts]
+    bags = np.array([np.bincount(c % 16, minlength=16) for c in codes]).astype(np.uint8)
+    part = np.array([i % 9 for i in range(len(texts))])
+    a, b = near_copies.alike(part, np.array([len(c) for c in codes]), bags)
+    found = {frozenset(p) for p in zip(a.tolist(), b.tolist())}
+    near = {frozenset((i, j)) for i in range(len(texts)) for j in range(i) if part[i] != part[j]
+            and near_copies.are_near(codes[i].tobytes(), codes[j].tobytes())}
+    assert near and near <= found and all(part[i] != part[j] for i, j in map(tuple, found))
+
+
 def test_repeated_rows_come_back_as_often(spark):
     rows = [(1, "a b c", 1, "x"), (1, "a b c", 1, "x"), (2, "a b c", 1, "x"), (3, None, 1, "x"), (3, None, 1, "x")]
     got = sorted(map(tuple, near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()))
