@@ -182,16 +182,43 @@ def bag(codes: np.ndarray) -> np.ndarray:
 
 
 def outlines(texts: DataFrame) -> DataFrame:
-    """Per text (x, part, codes) its number of words ``n``, the words with their occurrence
-    numbers and the bag."""
+    """Per text (x, part, codes) its number of words ``n``, all its ``steps`` (two words in a
+    row) with their occurrence numbers and the bag."""
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         codes = [np.frombuffer(c.as_py(), np.uint32).astype(np.uint64) for c in batch.column("codes")]
+        steps = [numbered(Hashes(c).every(min(2, len(c)))).view(np.int64) for c in codes]
         return pa.RecordBatch.from_arrays(
             [batch.column("x"), batch.column("part"), pa.array([len(c) for c in codes], pa.int64()),
-             pa.array([numbered(c).view(np.int64) for c in codes], pa.list_(pa.int64())),
-             pa.array([bag(c).tobytes() for c in codes], pa.binary())], names=["x", "part", "n", "words", "bag"])
+             pa.array(steps, pa.list_(pa.int64())), pa.array([bag(c).tobytes() for c in codes], pa.binary())],
+            names=["x", "part", "n", "steps", "bag"])
     return per_batch(texts.select("x", "part", "codes"), work,
-                     "x long, part long, n long, words array<long>, bag binary")
+                     "x long, part long, n long, steps array<long>, bag binary")
+
+
+def meetings(texts: DataFrame) -> DataFrame:
+    """The rare steps (key) at which texts (x, part, n, steps) meet texts from other parts,
+    with the number of texts there (size). All near texts from different parts meet.
+
+    An edit breaks two steps at most, so near texts have all but two fifths of their steps
+    in common. With all steps in one order they share one among the first two fifths and two
+    more of each text's. The rarest steps come first: a common passage counts only in texts
+    that it nearly fills. Texts that all came from the same step before have met there
+    already, so they meet once at a passage, however long it is."""
+    steps = texts.select("x", "part", "n", F.size("steps").alias("all"), F.explode("steps").alias("key"))
+    shared = steps.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    text = Window.partitionBy("x")
+    order = text.orderBy("texts", "key")
+    first = 2 * F.floor(F.col("n") * (1 - SIMILARITY) + 1e-9) + 2
+    rare = written(steps.join(shared, "key")
+                   .select("x", "part", "key", F.lag("key").over(order).alias("before"),
+                           (F.col("all") - F.count(F.lit(1)).over(text) + F.row_number().over(order)).alias("place"),
+                           first.alias("first"))
+                   .where("place <= first").select("x", "part", "key", "before"), "rare")
+    met_before = ((F.count("before") == F.count(F.lit(1))) & (F.min("before") == F.max("before")))
+    keys = (rare.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("part").alias("low"),
+                                    F.max("part").alias("high"), F.coalesce(met_before, F.lit(False)).alias("again"))
+            .where("low < high and not again").select("key", "size"))
+    return rare.select("x", "key").join(keys, "key")
 
 
 def alike(part: np.ndarray, n: np.ndarray, bags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -214,21 +241,10 @@ def alike(part: np.ndarray, n: np.ndarray, bags: np.ndarray) -> tuple[np.ndarray
 
 def with_common_words(texts: DataFrame) -> DataFrame:
     """For the texts (x, part, codes) all ``others`` from different parts, with greater x, that
-    may be near. No near pair is missing.
-
-    Near texts have all but a fifth of their words in common. So, with all words in one
-    order, they share one among the first fifth and one more of each text's. The rarest words
-    come first, which texts around a common passage hardly share. Texts that share such a
-    word are compared by their bags, in blocks if they are many."""
+    may be near. No near pair is missing: texts that meet at a rare step are compared by
+    their bags, in blocks if they are many."""
     texts = written(outlines(texts), "outlines")
-    words = texts.select("x", "n", F.explode("words").alias("word"))
-    shared = words.groupBy("word").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    first = F.floor(F.col("n") * (1 - SIMILARITY) + 1e-9) + 1 - (F.col("n") - F.size("known"))
-    rare = (words.join(shared, "word").groupBy("x", "n")
-            .agg(F.sort_array(F.collect_list(F.struct("texts", "word"))).alias("known"))
-            .select("x", F.explode(F.slice("known", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))).alias("w"))
-            .select("x", F.col("w.word").alias("key")))
-    met = undecided(rare.join(texts.select("x", "part"), "x"), 2)
+    met = meetings(texts)
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("x"), blocks).cast("int")
     cells = F.transform(F.sequence(F.lit(0), blocks - 1),

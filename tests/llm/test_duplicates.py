@@ -167,6 +167,33 @@ def test_pairs_in_a_crowd_around_a_passage(spark, monkeypatch):
         assert all(got[i] == got[i + 1] == i for i in meet)
 
 
+def test_texts_meet_once_at_a_passage_and_near_ones_always(spark):
+    """Made-up texts: a crowd that one passage nearly fills, and texts of few different
+    words with edited copies up to the limit."""
+    rng = random.Random(37)
+    fresh = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage = fresh(70)
+    crowd = [fresh(15) + passage + fresh(15) for _ in range(50)]
+    mixture = [[f"w{rng.randrange(30)}" for _ in range(rng.randint(1, 40))] for _ in range(40)]
+    mixture += [changed(rng, t, share) for t in mixture for share in (0.05, 0.15)]
+
+    def meet(texts: list) -> tuple[list, list]:
+        codes = [word_symbols(" ".join(map(str, t))).astype(np.uint32).tobytes() for t in texts if t]
+        rows = spark.createDataFrame(list(zip(range(len(codes)), range(len(codes)), codes)),
+                                     "x long, part long, codes binary")
+        return codes, near_copies.meetings(near_copies.outlines(rows)).collect()
+
+    codes, met = meet(crowd)
+    assert len(met) == len(codes) == 50 and {r["size"] for r in met} == {50}
+    codes, met = meet(mixture)
+    at: dict[int, set] = {}
+    for r in met:
+        at.setdefault(r["x"], set()).add(r["key"])
+    near = [(i, j) for i in range(len(codes)) for j in range(i)
+            if codes[i] != codes[j] and near_copies.are_near(codes[i], codes[j])]
+    assert len(near) > 40 and all(at[i] & at[j] for i, j in near)
+
+
 def test_bags_leave_no_near_pair_out():
     """Made-up texts of few different words, some nearly equal."""
     rng = random.Random(31)
