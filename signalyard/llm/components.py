@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.session import scratch_path
@@ -44,7 +44,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         least = both.groupBy("x").agg(F.least(F.min("y"), F.first("x")).alias("low"))
         large = (both.where("y > x").join(least, "x")
                  .select(F.col("y").alias("x"), F.col("low").alias("y")).distinct())
-        low = large.groupBy("x").agg(F.min("y").alias("low"))
-        downward = (large.join(low, "x").where("y <> low")
-                    .select(F.col("y").alias("x"), F.col("low").alias("y"))
-                    .unionByName(low.select("x", F.col("low").alias("y"))))
+        # The least one hangs x on itself, the others hang on the least one.
+        low = F.min("y").over(Window.partitionBy("x"))
+        downward = (large.withColumn("low", low)
+                    .select(F.when(F.col("y") == F.col("low"), F.col("x")).otherwise(F.col("y")).alias("x"),
+                            F.col("low").alias("y")))

@@ -25,7 +25,8 @@ PHRASE = 5          # words
 HASHES = 20         # hash functions
 MINIMA = 3          # phrases that each picks; any two of them make a sketch
 SIMILARITY = 0.8
-BINS = 256          # word counts that outline a text
+BINS = 4096         # word counts that outline a text
+COARSE = 256        # sums of them that are compared first
 BLOCK = 2000        # texts around one word whose bags are compared in one go
 SEEDS = mixed(np.arange(101, 101 + HASHES, dtype=np.uint64))[:, None]
 
@@ -176,7 +177,7 @@ def undecided(rows: DataFrame, least: int) -> DataFrame:
 
 
 def bag(codes: np.ndarray) -> np.ndarray:
-    """How many of the words fall into each of a few bins. Beyond 255 they don't count."""
+    """How many of the words fall into each bin. Beyond 255 they don't count."""
     bins = (mixed(codes.astype(np.uint64)) % np.uint64(BINS)).astype(np.int64)
     return np.minimum(np.bincount(bins, minlength=BINS), 255).astype(np.uint8)
 
@@ -226,14 +227,20 @@ def alike(part: np.ndarray, n: np.ndarray, bags: np.ndarray) -> tuple[np.ndarray
     _, own, count = np.unique(part, return_inverse=True, return_counts=True)
     order = np.lexsort((own, count[own]))       # the largest part last: it needs no turn
     own, n, bags = own[order], n[order], bags[order]
-    sums = bags.sum(1, dtype=np.int64)
+    sums, most = bags.sum(1, dtype=np.int64), most_edits(n)
+    coarse = bags.reshape(len(bags), -1, min(COARSE, bags.shape[1])).sum(1, dtype=np.uint16)
+
+    def close(i: int, others: slice | np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Places among the others of those whose counts differ little enough from text ``i``'s."""
+        either = np.maximum(counts[i], counts[others]).sum(1, dtype=np.int64)
+        return np.flatnonzero(either - np.minimum(sums[i], sums[others]) <= np.maximum(most[i], most[others]))
+
     ends = np.append(np.flatnonzero(own[1:] != own[:-1]) + 1, len(own))
     a, b = [], []
     for start, end in zip(np.append(0, ends[:-2]), ends[:-1]):
         for i in range(start, end):
-            either = np.maximum(bags[i], bags[end:]).sum(1, dtype=np.int64)
-            apart = either - np.minimum(sums[i], sums[end:])
-            hits = end + np.flatnonzero(apart <= most_edits(np.maximum(n[i], n[end:])))
+            hits = end + close(i, slice(end, None), coarse)
+            hits = hits[close(i, hits, bags)]
             a.append(np.full(len(hits), i))
             b.append(hits)
     return order[np.concatenate(a)], order[np.concatenate(b)]

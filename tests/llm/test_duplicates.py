@@ -194,6 +194,19 @@ def test_texts_meet_once_at_a_passage_and_near_ones_always(spark):
     assert len(near) > 40 and all(at[i] & at[j] for i, j in near)
 
 
+def test_unlike_texts_around_a_passage_are_not_aligned(spark):
+    """Made-up texts: two thirds of each are one passage, the other words are its own. Only
+    the last text is an edited copy."""
+    rng = random.Random(41)
+    fresh = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage = fresh(500)
+    texts = [fresh(125) + passage + fresh(125) for _ in range(40)]
+    texts.append(changed(rng, texts[7], 0.05))
+    codes = [word_symbols(" ".join(map(str, t))).astype(np.uint32).tobytes() for t in texts]
+    rows = spark.createDataFrame(list(zip(range(41), range(41), codes)), "x long, part long, codes binary")
+    assert [tuple(r) for r in near_copies.with_common_words(rows).collect()] == [(7, [40])]
+
+
 def test_bags_leave_no_near_pair_out():
     """Made-up texts of few different words, some nearly equal."""
     rng = random.Random(31)
