Send vectors once to a region of cells, for op10_near_vectors

Symptom: The shuffle of op10_near_vectors grew faster than its input: 88 MB for 10,256 vectors, 760 MB for five times as many.
Evidence: Each vector was copied to every cell it visits, and a finer grid means more visits: 769,230 rows were shuffled for 51,282 vectors.
Fix: Neighbouring cells form a region that one task compares cell by cell, so a vector is sent once per region. The same pairs are compared and the links are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 515 -> 337 s, shuffle 1.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.25 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1525 -> 781 s, shuffle 32.36 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.58 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 172 -> 210 MB; with hot keys, at 0.6 GB of input CPU 481 -> 358 s, shuffle 0.69 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 69 -> 68 MB.

@@ -10,11 +10,14 @@ compared exactly.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.llm.arrays import dealt_by, per_batch
@@ -24,7 +27,9 @@ from signalyard.session import scratch_path
 SAMPLE = 8192       # vectors that codebooks are fitted on, at most
 CELL_ROWS = 64      # vectors of one label that a cell should hold on average
 MOST_WORDS = 256    # codewords per half, at most
-BLOCK_ROWS = 4096   # vectors of one cell that a task compares with at once
+BLOCK_ROWS = 4096   # vectors that a task holds to compare with, or as many
+BLOCK_BYTES = 8 << 20   # as fit in these bytes, if that is more
+MOST_PAIRS = 1 << 19    # pairs that are compared at once
 
 
 def codebook(points: np.ndarray, words: int, rounds: int = 12) -> np.ndarray:
@@ -76,73 +81,143 @@ def visits_for_recall(points: np.ndarray, books: tuple[np.ndarray, np.ndarray],
     return int(np.quantile(ranks, recall, method="higher"))
 
 
-def linked_in_block(batches: Iterable[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
-    """Compare the visitors of each block with the vectors it holds.
-
-    Rows come by block, its own vectors first. Returns per visitor how many
-    vectors it links with, and for everything linked in the block one member
-    (``peer``) that stands for the whole connected part. A held vector that does not
-    visit the cell of its visitor would miss their link, so it is counted here."""
-    block, own, ids, weights, peers, cells, missed = None, [], None, None, None, None, None
-
-    def stacked(entries: list[tuple]) -> np.ndarray:
-        return np.frombuffer(b"".join(e[2] for e in entries)).reshape(len(entries), -1)
-
-    def answer(visitors: list[tuple]) -> tuple[list, list, list]:
-        nonlocal ids, weights, peers, own, cells, missed
-        if isinstance(own, list):
-            ids = np.array([o[0] for o in own], np.int64)
-            weights = np.array([o[1] for o in own], np.int64)
-            cells = np.array([o[3] for o in own], np.int64)
-            missed = np.zeros(len(ids), np.int64)
-            own = stacked(own)
-            peers = np.arange(len(ids))
-        if not len(ids):
-            return [], [], []
-        asked = np.array([v[0] for v in visitors], np.int64)
-        near = stacked(visitors) @ own.T >= cosine
-        near[asked[:, None] == ids[None, :]] = False
-        links = near @ weights
-        hit = np.flatnonzero(links)
-        for row in hit:
-            held = np.flatnonzero(near[row])
-            missed[held[(cells[held] != visitors[row][3][0]).all(1)]] += visitors[row][1]
-            joined = np.unique(peers[held])
-            if len(joined) > 1:
-                peers[np.isin(peers, joined)] = joined[0]
-        peer = [ids[peers[near[row].argmax()]] for row in hit]
-        return asked[hit].tolist(), peer, links[hit].tolist()
-
-    def packed(rows: list[tuple]) -> pa.RecordBatch:
-        columns = [[x for r in rows for x in r[i]] for i in range(3)]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                          names=["x", "y", "links"])
-
-    def inner() -> tuple[list, list, list]:
-        """Links of the block's own vectors with those that stand for them."""
-        if ids is None or not len(ids):
-            return [], [], []
-        return ids.tolist(), ids[peers].tolist(), missed.tolist()
-
-    waiting: list[tuple] = []
+def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.RecordBatch]]:
+    """Cut batches where the block or the kind of row (``visits``) changes."""
     for batch in batches:
-        out = []
-        for row in batch.to_pylist():
-            if row["block"] != block:
-                if waiting:
-                    out.append(answer(waiting))
-                out.append(inner())
-                block, own, ids, waiting = row["block"], [], None, []
-            entry = row["id"], row["copies"], row["unit"], row["cells"]
-            if row["visits"]:
-                waiting.append(entry)
-                if len(waiting) == 1024:
-                    out.append(answer(waiting))
-                    waiting = []
-            else:
-                own.append(entry)
-        yield packed(out)
-    yield packed([answer(waiting), inner()] if waiting else [inner()])
+        block = batch.column("block").to_numpy(zero_copy_only=False)
+        visits = batch.column("visits").to_numpy()
+        turns = np.flatnonzero((block[1:] != block[:-1]) | (visits[1:] != visits[:-1])) + 1
+        for start, end in pairwise([0, *turns.tolist(), len(block)]):
+            if start < end:
+                yield block[start], int(visits[start]), batch.slice(start, end - start)
+
+
+def unpacked(rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Ids, copies, unit vectors and visited cells (the home first) of rows of one block."""
+    n = len(rows)
+    return (rows.column("id").to_numpy(), rows.column("copies").to_numpy(),
+            np.frombuffer(b"".join(rows.column("unit").to_pylist())).reshape(n, -1),
+            rows.column("cells").flatten().to_numpy().reshape(n, -1))
+
+
+class Block:
+    """Vectors held together, sorted by home cell, and what links with them."""
+
+    def __init__(self, parts: list[tuple[np.ndarray, ...]], cosine: float):
+        self.ids, self.copies, self.units, self.cells = map(np.concatenate, zip(*parts))
+        self.cosine = cosine
+        self.homes, starts = np.unique(self.cells[:, 0], return_index=True)
+        self.bounds = list(pairwise([*starts.tolist(), len(self.ids)]))
+        self.links = np.zeros(len(self.ids), np.int64)
+        self.peers = np.arange(len(self.ids))  # by vector, one that stands for its connected part
+
+    def near_pairs(self, units: np.ndarray, cells: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a visitor and a held vector that are near, from the cells visited."""
+        order = np.argsort(cells, axis=None, kind="stable")
+        visited = cells.ravel()[order]
+        first, last = (np.searchsorted(visited, self.homes, side) for side in ("left", "right"))
+        for (start, end), low, high in zip(self.bounds, first, last):
+            step = max(1, MOST_PAIRS // (end - start))
+            for at in range(low, high, step):
+                visitors = order[at:min(at + step, high)] // cells.shape[1]
+                x, y = np.nonzero(units[visitors] @ self.units[start:end].T >= self.cosine)
+                if len(x):
+                    yield visitors[x], y + start
+
+    def join(self, x: np.ndarray, y: np.ndarray) -> None:
+        """Make one connected part of those of x and y, pair by pair."""
+        x, y = self.peers[x], self.peers[y]
+        while (x != y).any():
+            np.minimum.at(self.peers, np.maximum(x, y), np.minimum(x, y))
+            while (self.peers[self.peers] != self.peers).any():
+                self.peers = self.peers[self.peers]
+            x, y = self.peers[x], self.peers[y]
+
+    def count_missed(self, y: np.ndarray, home: np.ndarray, copies: np.ndarray) -> None:
+        """Count links for held vectors that do not visit the home of their visitor:
+        nothing else would find the link from their side."""
+        for visited in self.cells.T:
+            if not len(y):
+                return
+            missing = visited[y] != home
+            y, home, copies = y[missing], home[missing], copies[missing]
+        np.add.at(self.links, y, copies)
+
+    def compare_held(self) -> None:
+        for x, y in self.near_pairs(self.units, self.cells):
+            x, y = x[x != y], y[x != y]
+            np.add.at(self.links, x, self.copies[y])
+            self.count_missed(y, self.cells[x, 0], self.copies[x])
+            self.join(x, y)
+
+    def compare(self, ids: np.ndarray, copies: np.ndarray, units: np.ndarray,
+                cells: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Links of visitors from other blocks, each with one held vector it links with."""
+        links, peer = np.zeros(len(ids), np.int64), np.full(len(ids), -1)
+        for x, y in self.near_pairs(units, cells):
+            np.add.at(links, x, self.copies[y])
+            self.count_missed(y, cells[x, 0], copies[x])
+            fresh = peer[x] < 0
+            peer[x[fresh]] = y[fresh]
+            self.join(peer[x], y)
+        hit = np.flatnonzero(links)
+        yield from packed(ids[hit], self.ids[peer[hit]], links[hit])
+
+    def held_links(self) -> Iterator[pa.RecordBatch]:
+        told = np.flatnonzero((self.links > 0) | (self.peers != np.arange(len(self.ids))))
+        yield from packed(self.ids[told], self.ids[self.peers[told]], self.links[told])
+
+
+def packed(x: np.ndarray, y: np.ndarray, links: np.ndarray) -> Iterator[pa.RecordBatch]:
+    if len(x):
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (x, y, links)], names=["x", "y", "links"])
+
+
+def linked_in_block(batches: Iterable[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
+    """Compare the vectors of each block with each other and with its visitors,
+    as far as one visits the cell of the other.
+
+    Rows come by block, its own vectors first and by home cell. Returns per vector
+    (``x``) how many it links with, and one member of the block (``y``) that stands for
+    the whole connected part."""
+    for _, rows in groupby(stretches(batches), key=itemgetter(0)):
+        block = None
+        for visits, parts in groupby(rows, key=itemgetter(1)):
+            if not visits:
+                block = Block([unpacked(part) for *_, part in parts], cosine)
+                block.compare_held()
+            elif block:
+                for *_, part in parts:
+                    yield from block.compare(*unpacked(part))
+        if block:
+            yield from block.held_links()
+
+
+def sent_to_regions(placed: DataFrame, cells: int, size: int, most: int) -> DataFrame:
+    """``placed`` by the blocks in which vectors are held (``visits`` 0) or visit.
+
+    Cells next to each other form a region, which is compared in one task, so a vector
+    is sent once to each region it visits and not once to each cell. There are as many
+    regions as the ``most`` vectors of one label need at their ``size``. A region that
+    is still too full is dealt out in blocks, and its visitors ask all blocks."""
+    full = max(BLOCK_ROWS, BLOCK_BYTES // (8 * size))
+    span = math.ceil(cells / (1 if most <= full else math.ceil(2 * most / full)))
+
+    def region(cell: Column) -> Column:
+        return F.floor(cell / span).cast("int")
+
+    placed = placed.withColumn("home", F.element_at("cells", 1))
+    path = scratch_path(placed.sparkSession, "blocks")
+    held = F.least(F.count(F.lit(1)) / BLOCK_ROWS, F.sum(F.octet_length("unit")) / BLOCK_BYTES)
+    placed.groupBy("kind", region(F.col("home")).alias("region")).agg(
+        F.ceil(held).cast("int").alias("blocks")).write.parquet(path)
+    blocks = placed.sparkSession.read.schema("kind string, region int, blocks int").parquet(path)
+    own = (F.col("region") == region(F.col("home"))) & (F.col("part") == F.pmod(F.xxhash64("id"), "blocks"))
+    return (placed.withColumn("region", F.explode(F.array_distinct(F.transform("cells", region))))
+            .join(blocks, ["kind", "region"])
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select(F.concat_ws("/", "kind", "region", "part").alias("block"),
+                    F.when(own, 0).otherwise(1).alias("visits"), "home", "id", "copies", "unit", "cells"))
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.995) -> DataFrame:
@@ -157,8 +232,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.995
     component_id (the smallest vec_id that links reach) and kept.
 
     Equal vectors are compared as one. Codebooks are fitted on at most SAMPLE
-    vectors; all vectors are indexed and all ask. A cell with very many
-    vectors is dealt out in blocks, and each asks all blocks."""
+    vectors; all vectors are indexed and all ask. A region of cells with very many
+    vectors is dealt out in blocks, and its visitors ask all blocks."""
     spark = vectors.sparkSession
     wide = F.transform("embedding", lambda x: x.cast("double"))
     usable = vectors.where("label is not null").select("vec_id", "label", wide.alias("v")).where(
@@ -209,22 +284,10 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.995
     path = scratch_path(spark, "placed")
     schema = "kind string, id long, copies long, unit binary, cells array<int>"
     per_batch(distinct, place, schema).write.parquet(path)
-    placed = spark.read.schema(schema).parquet(path)
-    home = placed.withColumn("cell", F.element_at("cells", 1))
-    blocks = home.groupBy("kind", "cell").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
-    held = home.join(blocks, ["kind", "cell"]).select(
-        F.concat_ws("/", "kind", "cell", F.pmod(F.xxhash64("id"), "blocks")).alias("block"),
-        F.lit(0).alias("visits"), "id", "copies", "unit", "cells")
-    asking = (placed.select("kind", "id", "copies", "unit", F.slice("cells", 1, 1).alias("home"),
-                            F.explode("cells").alias("cell")).join(blocks, ["kind", "cell"])
-              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select(F.concat_ws("/", "kind", "cell", F.col("part").cast("long")).alias("block"),
-                      F.lit(1).alias("visits"), "id", "copies", "unit", F.col("home").alias("cells")))
+    sent = sent_to_regions(spark.read.schema(schema).parquet(path), words ** 2, main["size"], main["most"])
     path = scratch_path(spark, "vector-links")
-    dealt_by(held.unionByName(asking), "block", "visits").mapInArrow(
-        lambda rows: linked_in_block(rows, cosine), "x long, y long, links long") \
-        .where("links > 0 or x <> y").write.parquet(path)
+    dealt_by(sent, "block", "visits", "home").mapInArrow(
+        lambda rows: linked_in_block(rows, cosine), "x long, y long, links long").write.parquet(path)
     found = spark.read.schema("x long, y long, links long").parquet(path)
 
     groups = smallest_reachable(found.select("x", "y"))

@@ -8,8 +8,8 @@ import random
 
 import numpy as np
 
-from signalyard.llm import near_copies
-from signalyard.llm.arrays import word_symbols
+from signalyard.llm import near_copies, vectors
+from signalyard.llm.arrays import dealt_by, word_symbols
 from signalyard.llm.components import smallest_reachable
 from signalyard.llm.exact import build_directory, exact_duplicates
 from signalyard.llm.near_copies import edits, near_duplicates
@@ -283,6 +283,32 @@ def test_planted_neighbours_count_on_both_sides(spark):
     check_vectors([r for r in got.dropDuplicates(["vec_id"]).collect()], rows, 0.95)
 
 
+def test_vectors_are_sent_once_to_a_region(spark, monkeypatch):
+    """Made-up vectors: scattered ones, a crowd of near copies and equal ones. All fit in
+    one region, and smaller regions and blocks find the same links."""
+    rng = np.random.default_rng(15)
+    points = rng.normal(size=(1500, 16))
+    points[:300] = points[0] + rng.normal(size=(300, 16)) * 0.25
+    points[300:320] = points[7]
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(points)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    sent = []
+
+    def dealt(df, *keys):
+        sent.append(df.count())
+        return dealt_by(df, *keys)
+
+    monkeypatch.setattr(vectors, "dealt_by", dealt)
+    whole = sorted(map(tuple, near_vectors(table).collect()))
+    assert sent == [len(np.unique(points, axis=0))]
+    check_vectors(near_vectors(table).collect(), rows, 0.99)
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", 150)
+    monkeypatch.setattr(vectors, "BLOCK_BYTES", 1)
+    monkeypatch.setattr(vectors, "MOST_PAIRS", 1000)
+    assert sorted(map(tuple, near_vectors(table).collect())) == whole
+    assert sent[-1] > sent[0]
+
+
 def test_vectors_that_cannot_be_compared(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0], 1), (2, [2.0, 0.1], 1), (3, [1.0, 0.0], None), (4, None, 1), (5, [], 1),
