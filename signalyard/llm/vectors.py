Look up the cells of many vectors at once, for op10_near_vectors

Symptom: CPU seconds a GB of op10_near_vectors rose with the input, most of all in the Python step that finds the cells each vector visits.
Evidence: That stage took 7 task seconds for 51,282 vectors, more than any other. It walked a heap for every vector, longer the finer the grid is.
Fix: Sort the distances of a few hundred vectors together, and only look at pairs of codewords that can be among the nearest. The cells and their order are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 515 -> 337 s, shuffle 1.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.25 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1525 -> 781 s, shuffle 32.36 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.58 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 172 -> 210 MB; with hot keys, at 0.6 GB of input CPU 481 -> 358 s, shuffle 0.69 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 69 -> 68 MB.

@@ -9,7 +9,6 @@ compared exactly.
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
@@ -27,6 +26,7 @@ from signalyard.session import scratch_path
 SAMPLE = 8192       # vectors that codebooks are fitted on, at most
 CELL_ROWS = 64      # vectors of one label that a cell should hold on average
 MOST_WORDS = 256    # codewords per half, at most
+PLACED_ROWS = 512   # vectors whose cells are looked up at once
 BLOCK_ROWS = 4096   # vectors that a task holds to compare with, or as many
 BLOCK_BYTES = 8 << 20   # as fit in these bytes, if that is more
 MOST_PAIRS = 1 << 19    # pairs that are compared at once
@@ -47,18 +47,18 @@ def distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((points ** 2).sum(1)[:, None] - 2 * points @ centres.T + (centres ** 2).sum(1))
 
 
-def nearest_cells(first: np.ndarray, second: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Multi-sequence traversal: all pairs of codewords by rising sum of their
-    distances, from two lists of distances."""
-    a, b = np.argsort(first), np.argsort(second)
-    heap, pushed = [(first[a[0]] + second[b[0]], 0, 0)], {(0, 0)}
-    while heap:
-        _, i, j = heapq.heappop(heap)
-        yield int(a[i]), int(b[j])
-        for x, y in ((i + 1, j), (i, j + 1)):
-            if x < len(a) and y < len(b) and (x, y) not in pushed:
-                pushed.add((x, y))
-                heapq.heappush(heap, (first[a[x]] + second[b[y]], x, y))
+def nearest_cells(first: np.ndarray, second: np.ndarray, visits: int) -> np.ndarray:
+    """Per row the ``visits`` cells with the smallest sums of distances, nearest first,
+    from the distances of the halves to their codebooks.
+
+    The pair of the i-th and j-th nearest codewords has i * j - 1 pairs before it, so
+    only pairs with i * j <= visits are looked at."""
+    words = first.shape[1]
+    i, j = np.nonzero(np.outer(np.arange(1, words + 1), np.arange(1, words + 1)) <= visits)
+    a, b = first.argsort(1, kind="stable"), second.argsort(1, kind="stable")
+    sums = np.take_along_axis(first, a, 1)[:, i] + np.take_along_axis(second, b, 1)[:, j]
+    nearest = sums.argsort(1, kind="stable")[:, :visits]
+    return np.take_along_axis(a, i[nearest], 1) * words + np.take_along_axis(b, j[nearest], 1)
 
 
 def visits_for_recall(points: np.ndarray, books: tuple[np.ndarray, np.ndarray], cosine: float,
@@ -245,8 +245,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.995
     distinct = spark.read.parquet(path)
 
     def to_unit(v: np.ndarray) -> np.ndarray:
-        v = v / np.abs(v).max()
-        return v / np.sqrt((v * v).sum())
+        v = v / np.abs(v).max(-1, keepdims=True)
+        return v / np.sqrt((v * v).sum(-1, keepdims=True))
 
     shapes = distinct.groupBy(F.size("v").alias("size"), "label").agg(F.count(F.lit(1)).alias("n"))
     main = shapes.groupBy("size").agg(F.sum("n").alias("n"), F.max("n").alias("most")) \
@@ -263,20 +263,21 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.995
     visits = visits_for_recall(sample, books, cosine, recall)
 
     def place(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = []
-        for label, v, id_, copies in zip(*(batch.column(c) for c in ("label", "v", "id", "copies"))):
-            unit = to_unit(np.array(v.as_py()))
-            if len(unit) == main["size"]:
-                sides = [distances(x[None], b)[0] for x, b in zip((unit[:half], unit[half:]), books)]
-                cells = []
-                for a, b in nearest_cells(*sides):
-                    cells.append(a * words + b)
-                    if len(cells) == visits:
-                        break
-            else:
-                cells = [0]  # vectors of a rare length share one cell per length
-            rows.append((f"{len(unit)}/{label.as_py()}", id_.as_py(), copies.as_py(), unit.tobytes(), cells))
-        columns = list(zip(*rows)) or [[]] * 5
+        v, labels = batch.column("v"), batch.column("label").to_pylist()
+        sizes = v.value_lengths().to_numpy()
+        units, cells = [b""] * len(batch), [np.zeros(1, np.int32)] * len(batch)
+        for size in np.unique(sizes).tolist():
+            same = np.flatnonzero(sizes == size)
+            for rows in (same[at:at + PLACED_ROWS] for at in range(0, len(same), PLACED_ROWS)):
+                unit = to_unit(v.take(pa.array(rows)).flatten().to_numpy().reshape(-1, size))
+                for row, own in zip(rows, unit):
+                    units[row] = own.tobytes()
+                if size == main["size"]:  # vectors of a rare length share one cell per length
+                    sides = distances(unit[:, :half], books[0]), distances(unit[:, half:], books[1])
+                    for row, own in zip(rows, nearest_cells(*sides, visits).astype(np.int32)):
+                        cells[row] = own
+        columns = ([f"{size}/{label}" for size, label in zip(sizes, labels)],
+                   batch.column("id"), batch.column("copies"), units, cells)
         kinds = [pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int32())]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
                                           names=["kind", "id", "copies", "unit", "cells"])

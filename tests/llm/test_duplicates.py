@@ -283,6 +283,18 @@ def test_planted_neighbours_count_on_both_sides(spark):
     check_vectors([r for r in got.dropDuplicates(["vec_id"]).collect()], rows, 0.95)
 
 
+def test_nearest_cells_equal_the_sorted_grid():
+    """Made-up distances, some of them equal."""
+    rng = np.random.default_rng(21)
+    first, second = rng.random((40, 7)), rng.integers(0, 3, (40, 7)) / 4
+    first[:, 2] = first[:, 5]
+    sums = (first[:, :, None] + second[:, None, :]).reshape(40, 49)
+    for visits in (1, 6, 30, 49):
+        got = vectors.nearest_cells(first, second, visits)
+        assert got.shape == (40, visits) and all(len(set(row)) == visits for row in got.tolist())
+        assert (np.take_along_axis(sums, got, 1) == np.sort(sums, 1)[:, :visits]).all()
+
+
 def test_vectors_are_sent_once_to_a_region(spark, monkeypatch):
     """Made-up vectors: scattered ones, a crowd of near copies and equal ones. All fit in
     one region, and smaller regions and blocks find the same links."""
