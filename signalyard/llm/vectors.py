Sort by a hash when vectors get their groups, for op10_near_vectors

Symptom: After the Python steps got cheaper, the join that brings groups back to the vectors was the slowest stage of op10_near_vectors.
Evidence: It took 6 task seconds for 102,564 rows, 5 of them JVM CPU. It sorts by label and vector, and with few labels nearly every comparison goes through whole vectors.
Fix: Join by a hash of label and vector as well, and sort by it first. Label and vector must still be equal.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 515 -> 337 s, shuffle 1.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.25 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1525 -> 781 s, shuffle 32.36 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.58 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 172 -> 210 MB; with hot keys, at 0.6 GB of input CPU 481 -> 358 s, shuffle 0.69 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 69 -> 68 MB.

@@ -297,7 +297,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.995
              .join(groups, "id", "left")
              .select("label", "v", F.coalesce("component", "id").alias("component_id"),
                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    linked = usable.join(known, ["label", "v"]).groupBy("vec_id").agg(
+    # Sorting by a hash first spares the sort most comparisons of whole vectors.
+    keyed = [df.withColumn("hash", F.xxhash64("label", "v")) for df in (usable, known)]
+    linked = keyed[0].join(keyed[1], ["hash", "label", "v"]).groupBy("vec_id").agg(
         F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
     return (vectors.select("vec_id").join(linked, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),

@@ -321,6 +321,14 @@ def test_vectors_are_sent_once_to_a_region(spark, monkeypatch):
     assert sent[-1] > sent[0]
 
 
+def test_equal_vectors_with_zeros_of_either_sign(spark):
+    rows = [(1, [0.0, 1.0, 0.0], "a"), (2, [-0.0, 1.0, 0.0], "a"), (3, [0.0, 1.0, -0.0], "b"), (3, [0.0, 1.0, -0.0], "b"),
+            (4, [-0.0, 2.0, 0.0], "a"), (5, [1.0, -0.0, 0.0], "a")]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()
+    assert sorted(map(tuple, got)) == [(1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True), (3, 0, 3, True),
+                                       (4, 2, 1, False), (5, 0, 5, True)]
+
+
 def test_vectors_that_cannot_be_compared(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0], 1), (2, [2.0, 0.1], 1), (3, [1.0, 0.0], None), (4, None, 1), (5, [], 1),
